@@ -10,8 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from railsight.plans import demand, pricing, profile, punctuality, quality, scan
-from railsight.sources import read_journey_updates, read_ticket_uploads, read_tickets
+from railsight.session import work_dir
+from railsight.sources import TICKET_SCHEMA, read_journey_updates, read_ticket_uploads, read_tickets
+
+# Typed tickets of the upload load, with the export line each was taken from.
+UPLOAD_LOAD_SCHEMA = T.StructType(
+    TICKET_SCHEMA.fields[:-1]
+    + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 def table_path(dataset_dir: str, name: str) -> str:
@@ -242,3 +250,108 @@ def time_text_quality(spark, dataset_dir):
 
 def status_consistency_check(spark, dataset_dir):
     return quality.status_consistency_check(tickets(spark, dataset_dir))
+
+
+# Network, sampling and models
+
+def reachable_stations(spark, dataset_dir):
+    from railsight.plans import network
+    return network.reachable_stations(spark, tickets(spark, dataset_dir))
+
+
+def stratified_ticket_sample(spark, dataset_dir):
+    from railsight.plans import sampling
+    return sampling.stratified_ticket_sample(tickets(spark, dataset_dir))
+
+
+def delay_risk_model(spark, dataset_dir):
+    from railsight.plans import models
+    return models.delay_risk_model(tickets(spark, dataset_dir))
+
+
+def monthly_demand_forecast(spark, dataset_dir):
+    from railsight.plans import models
+    return models.monthly_demand_forecast(tickets(spark, dataset_dir))
+
+
+# Uploads and journey updates
+
+def ticket_upload_load(spark, dataset_dir):
+    """Validate and type the export lines, write tickets and quarantine, read the tickets back."""
+    from railsight.plans import uploads as up
+    out = work_dir(spark, "ticket_upload_load")
+    up.load_ticket_uploads(ticket_uploads(spark, dataset_dir), f"{out}/tickets", f"{out}/rejects")
+    return spark.read.schema(UPLOAD_LOAD_SCHEMA).parquet(f"{out}/tickets")
+
+
+def ticket_upload_rejects(spark, dataset_dir):
+    from railsight.plans import uploads as up
+    return up.ticket_upload_rejects(ticket_uploads(spark, dataset_dir))
+
+
+def upload_file_summary(spark, dataset_dir):
+    from railsight.plans import uploads as up
+    return up.upload_file_summary(ticket_uploads(spark, dataset_dir))
+
+
+def journey_update_merge(spark, dataset_dir):
+    """Merge the latest update of each ticket, write the table and the orphans, read the table back."""
+    from railsight.plans import updates as upd
+    out = work_dir(spark, "journey_update_merge")
+    upd.write_merged_tickets(tickets(spark, dataset_dir), journey_updates(spark, dataset_dir),
+                             f"{out}/tickets", f"{out}/orphans")
+    return read_tickets(spark, f"{out}/tickets")
+
+
+def orphan_updates(spark, dataset_dir):
+    from railsight.plans import updates as upd
+    return upd.orphan_updates(tickets(spark, dataset_dir), journey_updates(spark, dataset_dir))
+
+
+def ticket_table_partitioned_write(spark, dataset_dir):
+    """Write the tickets partitioned by purchase month and read the folder back."""
+    from railsight.plans import storage
+    out = work_dir(spark, "ticket_table_partitioned_write")
+    storage.write_partitioned_by_month(tickets(spark, dataset_dir), f"{out}/tickets")
+    return storage.read_partitioned_tickets(spark, f"{out}/tickets")
+
+
+def analysis_report_batch(spark, dataset_dir):
+    from railsight.plans import report
+    out = work_dir(spark, "analysis_report_batch")
+    return report.write_analysis_report(spark, tickets(spark, dataset_dir), out)
+
+
+# Streaming
+
+def ticket_stream_ingest(spark, dataset_dir):
+    from railsight import streaming
+    out = work_dir(spark, "ticket_stream_ingest")
+    streaming.ingest_ticket_stream(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/tickets",
+                                   f"{out}/checkpoint")
+    return read_tickets(spark, f"{out}/tickets")
+
+
+def latest_journey_status(spark, dataset_dir):
+    from railsight import streaming
+    from railsight.streaming.jobs import read_status_table
+    out = work_dir(spark, "latest_journey_status")
+    streaming.run_latest_journey_status(spark, table_path(dataset_dir, "journey_updates"), f"{out}/status",
+                                        f"{out}/checkpoint")
+    return read_status_table(spark, f"{out}/status")
+
+
+def streaming_monthly_revenue(spark, dataset_dir):
+    from railsight import streaming
+    out = work_dir(spark, "streaming_monthly_revenue")
+    streaming.run_monthly_revenue(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/result",
+                                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
+def streaming_daily_station_delay(spark, dataset_dir):
+    from railsight import streaming
+    out = work_dir(spark, "streaming_daily_station_delay")
+    streaming.run_daily_station_delay(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/result",
+                                      f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")

@@ -13,6 +13,7 @@ from railsight.functions import (
     pct_text,
 )
 from railsight.operators import best_per_group, previous_row_change, sort_key, top_k, with_grand_totals
+from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, count_status, delay_col, is_status
 
 
@@ -179,3 +180,125 @@ def station_scorecard(tickets: DataFrame) -> DataFrame:
         mean_rounded("_ds", "_dn").alias("avg_delay"),
         F.col("_top.r").alias("top_reason"),
     )
+
+
+# Reference statements (DuckDB).
+_D = "journey_status = 'Delayed'"
+_HOUR = ("(CASE WHEN regexp_matches(trim(time_of_purchase), " + sq.TIME_RE + ") "
+         "THEN CAST(split_part(trim(time_of_purchase), ':', 1) AS INTEGER) END)")
+
+TOP_ROUTES_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT departure_station, arrival_destination, {sq.month('date_of_purchase')} AS month_of_purchase,
+         count(*) AS ticket_count
+  FROM rail_tickets GROUP BY 1, 2, 3
+), k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month_of_purchase ORDER BY ticket_count DESC,
+                 departure_station ASC NULLS LAST, arrival_destination ASC NULLS LAST) AS INTEGER)
+            AS ticket_count_ranked FROM c
+)
+SELECT * FROM k WHERE ticket_count_ranked <= 3
+"""
+
+TOP_PAYMENT_BY_CHANNEL_SQL = """
+WITH c AS (SELECT purchase_type, payment_method, count(*) AS payment_count FROM rail_tickets GROUP BY 1, 2),
+k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY purchase_type ORDER BY payment_count DESC,
+                                    payment_method ASC NULLS LAST) AS INTEGER) AS payment_count_ranked FROM c
+)
+SELECT * FROM k WHERE payment_count_ranked = 1
+"""
+
+BOOKING_LEAD_TIME_SQL = f"""
+SELECT ticket_type, {sq.rr(f"sum({sq.lead()})", f"count({sq.lead()})")} AS avg_time_diff,
+       round(stddev_pop({sq.lead()}), 2) AS stddev_time_diff
+FROM rail_tickets GROUP BY 1
+"""
+
+MONTHLY_VOLUME_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT {sq.month('date_of_purchase')} AS month_of_purchase, count(*) AS ticket_count,
+         count(*) FILTER (WHERE {_D}) AS delayed_trip
+  FROM rail_tickets WHERE date_of_purchase IS NOT NULL GROUP BY 1
+)
+SELECT month_of_purchase, ticket_count,
+       ticket_count - lag(ticket_count) OVER (ORDER BY month_of_purchase) AS the_diff,
+       delayed_trip, delayed_trip - lag(delayed_trip) OVER (ORDER BY month_of_purchase) AS the_diff_1
+FROM m
+"""
+
+TOP_DESTINATIONS_SQL = """
+WITH d AS (SELECT arrival_destination, count(*) AS ticket_count FROM rail_tickets GROUP BY 1),
+k AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY ticket_count DESC, arrival_destination ASC NULLS LAST) AS INTEGER)
+            AS ticket_count_ranked FROM d
+)
+SELECT * FROM k WHERE ticket_count_ranked <= 5
+"""
+
+PAYMENT_SHARE_BY_CHANNEL_SQL = f"""
+WITH c AS (SELECT purchase_type, payment_method, count(*) AS payment_count FROM rail_tickets GROUP BY 1, 2),
+t AS (SELECT *, sum(payment_count) OVER (PARTITION BY purchase_type) AS channel_count FROM c)
+SELECT purchase_type, payment_method, payment_count, CAST(channel_count AS BIGINT) AS channel_count,
+       {sq.pct('payment_count', 'channel_count')} AS share_pct
+FROM t
+"""
+
+HOURLY_PURCHASE_PROFILE_SQL = f"""
+SELECT {_HOUR} AS purchase_hour, count(*) AS ticket_count, {sq.price_mean()} AS avg_price,
+       {sq.pct("count(*) FILTER (WHERE purchase_type = 'Online')", 'count(*)')} AS online_share
+FROM rail_tickets GROUP BY 1
+"""
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+SELECT {sq.month('date_of_purchase')} AS month_of_purchase,
+       count(*) FILTER (WHERE purchase_type = 'Online') AS online_count,
+       count(*) FILTER (WHERE purchase_type = 'Station') AS station_count,
+       count(*) AS ticket_count,
+       {sq.pct("count(*) FILTER (WHERE purchase_type = 'Online')", 'count(*)')} AS online_share
+FROM rail_tickets GROUP BY 1
+"""
+
+LEAD_TIME_HISTOGRAM_SQL = f"""
+WITH c AS (
+  SELECT ticket_type, CAST({sq.lead()} AS INTEGER) AS lead_days, count(*) AS ticket_count
+  FROM rail_tickets GROUP BY 1, 2
+), w AS (
+  SELECT *,
+    sum(CASE WHEN lead_days IS NOT NULL THEN ticket_count ELSE 0 END)
+      OVER (PARTITION BY ticket_type ORDER BY lead_days ASC NULLS LAST ROWS UNBOUNDED PRECEDING) AS cum,
+    sum(CASE WHEN lead_days IS NOT NULL THEN ticket_count ELSE 0 END) OVER (PARTITION BY ticket_type) AS total
+  FROM c
+)
+SELECT ticket_type, lead_days, ticket_count,
+       CASE WHEN lead_days IS NOT NULL THEN {sq.pct('cum', 'total')} END AS cumulative_share
+FROM w
+"""
+
+MONTHLY_KPI_SUMMARY_SQL = f"""
+SELECT {sq.month('date_of_purchase')} AS month_of_purchase, count(*) AS ticket_count,
+       CAST(sum(price) AS DECIMAL(22,2)) AS revenue, {sq.price_mean()} AS avg_price,
+       count(*) FILTER (WHERE {_D}) AS delayed_count,
+       count(*) FILTER (WHERE journey_status = 'Cancelled') AS cancelled_count,
+       {sq.pct(f"count(*) FILTER (WHERE {_D})", 'count(*)')} AS delay_rate,
+       {sq.delay_mean(_D)} AS avg_delay
+FROM rail_tickets WHERE date_of_purchase IS NOT NULL GROUP BY 1
+"""
+
+STATION_SCORECARD_SQL = f"""
+WITH s AS (
+  SELECT departure_station, count(*) AS ticket_count, CAST(sum(price) AS DECIMAL(22,2)) AS revenue,
+         count(*) FILTER (WHERE {_D}) AS delayed_count,
+         count(*) FILTER (WHERE journey_status = 'Cancelled') AS cancelled_count,
+         {sq.pct(f"count(*) FILTER (WHERE {_D})", 'count(*)')} AS delay_rate,
+         {sq.delay_mean(_D)} AS avg_delay
+  FROM rail_tickets GROUP BY 1
+), r AS (
+  SELECT departure_station, reason_for_delay, count(*) AS n FROM rail_tickets
+  WHERE {_D} AND reason_for_delay IS NOT NULL GROUP BY 1, 2
+), t AS (
+  SELECT departure_station, reason_for_delay AS top_reason,
+         row_number() OVER (PARTITION BY departure_station ORDER BY n DESC, reason_for_delay) AS k FROM r
+)
+SELECT s.*, t.top_reason FROM s LEFT JOIN t ON s.departure_station IS NOT DISTINCT FROM t.departure_station AND t.k = 1
+"""

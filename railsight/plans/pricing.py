@@ -20,6 +20,7 @@ from railsight.functions import (
 )
 from railsight.functions.expressions import BAND_ORDER, order_in
 from railsight.operators import previous_row_change, running_total, sort_key, top_k, with_grand_totals
+from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, is_status
 
 CENTS = 2
@@ -185,3 +186,114 @@ def route_monthly_revenue_change(tickets: DataFrame) -> DataFrame:
     ).agg(F.sum("price").alias("revenue"))
     return previous_row_change(cells, [F.col("month_of_purchase").asc()], "revenue", "previous_revenue",
                                "revenue_change", partition_by=["departure_station", "arrival_destination"])
+
+
+# Reference statements (DuckDB).
+CHANNEL_PRICE_VS_OVERALL_SQL = f"""
+WITH g AS (
+  SELECT purchase_type, {sq.month('date_of_purchase')} AS month_of_purchase,
+         sum({sq.cents('price')}) AS s, count(price) AS n
+  FROM rail_tickets GROUP BY ALL
+), t AS (SELECT sum({sq.cents('price')}) AS s, count(price) AS n FROM rail_tickets)
+SELECT purchase_type, month_of_purchase,
+       CAST({sq.rr('g.s', '100 * g.n')} AS VARCHAR) || ' GBP' AS avg_price,
+       CAST({sq.rr('t.s', '100 * t.n')} AS VARCHAR) || ' GBP' AS overall_avg_price
+FROM g, t
+"""
+
+MONTHLY_REVENUE_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT {sq.month('date_of_purchase')} AS ticket_per_month, CAST(sum(price) AS DECIMAL(22,2)) AS sum_price
+  FROM rail_tickets GROUP BY 1
+), l AS (
+  SELECT *, lag(sum_price) OVER (ORDER BY ticket_per_month NULLS FIRST) AS previous_month FROM m
+)
+SELECT ticket_per_month, sum_price, previous_month,
+       CAST(sum_price - previous_month AS DECIMAL(23,2)) AS price_change,
+       {sq.pct(sq.cents('sum_price - previous_month'), sq.cents('previous_month'))} AS prc_rate
+FROM l ORDER BY ticket_per_month NULLS FIRST
+"""
+
+_BAND = f"""CASE WHEN {sq.secs('time_of_purchase')} BETWEEN 18000 AND 43199 THEN 'Morning'
+            WHEN {sq.secs('time_of_purchase')} BETWEEN 43200 AND 61199 THEN 'Midday'
+            WHEN {sq.secs('time_of_purchase')} BETWEEN 61200 AND 79199 THEN 'Evening'
+            ELSE 'Night' END"""
+
+PRICE_BY_TIME_OF_DAY_SQL = f"""
+SELECT {_BAND} AS time_of_day, {sq.price_mean()} AS avg_price, count(*) AS count_of_tickets
+FROM rail_tickets GROUP BY 1
+ORDER BY CASE time_of_day WHEN 'Morning' THEN 1 WHEN 'Midday' THEN 2 WHEN 'Evening' THEN 3 ELSE 4 END
+"""
+
+PRICE_GAP_BY_STATUS_SQL = f"""
+WITH m AS (
+  SELECT {sq.price_mean("journey_status = 'On Time'")} AS on_time,
+         {sq.price_mean("journey_status = 'Delayed'")} AS delayed_journey
+  FROM rail_tickets
+)
+SELECT on_time, delayed_journey, CAST(delayed_journey - on_time AS DECIMAL(19,2)) AS the_diff,
+       {sq.pct(sq.cents('delayed_journey - on_time'), sq.cents('on_time'))} AS prc_rate
+FROM m
+"""
+
+STATUS_PRICE_PIVOT_SQL = f"""
+SELECT {sq.month('date_of_purchase')} AS month_of_purchase,
+       {sq.price_mean("journey_status = 'On Time'")} AS on_time_avg,
+       {sq.price_mean("journey_status = 'Delayed'")} AS delayed_avg,
+       {sq.price_mean("journey_status = 'Cancelled'")} AS cancelled_avg
+FROM rail_tickets GROUP BY 1
+"""
+
+CUMULATIVE_REVENUE_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT {sq.month('date_of_purchase')} AS month_of_purchase, CAST(coalesce(sum(price), 0) AS DECIMAL(22,2)) AS revenue
+  FROM rail_tickets WHERE date_of_purchase IS NOT NULL GROUP BY 1
+)
+SELECT month_of_purchase, revenue,
+       CAST(sum(revenue) OVER (ORDER BY month_of_purchase ROWS UNBOUNDED PRECEDING) AS DECIMAL(22,2)) AS running_revenue
+FROM m
+"""
+
+FIRST_CLASS_PREMIUM_BY_ROUTE_SQL = f"""
+WITH r AS (
+  SELECT departure_station, arrival_destination,
+         {sq.price_mean("ticket_class = 'Standard'")} AS standard_avg,
+         {sq.price_mean("ticket_class = 'First Class'")} AS first_avg
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT departure_station, arrival_destination, standard_avg, first_avg,
+       {sq.pct(sq.cents('first_avg - standard_avg'), sq.cents('standard_avg'))} AS premium_pct
+FROM r WHERE standard_avg IS NOT NULL AND first_avg IS NOT NULL
+"""
+
+PRICE_QUANTILES_BY_CLASS_SQL = """
+SELECT ticket_class, ticket_type, count(price) AS price_count,
+       CAST(quantile_disc(price, 0.5) AS DECIMAL(12,2)) AS median_price,
+       CAST(quantile_disc(price, 0.9) AS DECIMAL(12,2)) AS p90_price
+FROM rail_tickets WHERE price IS NOT NULL GROUP BY 1, 2
+"""
+
+ROUTE_REVENUE_RANKING_SQL = """
+WITH r AS (
+  SELECT departure_station, arrival_destination, count(*) AS ticket_count,
+         CAST(sum(price) AS DECIMAL(22,2)) AS revenue
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, departure_station ASC NULLS LAST,
+                                  arrival_destination ASC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM r
+"""
+
+ROUTE_MONTHLY_REVENUE_CHANGE_SQL = f"""
+WITH c AS (
+  SELECT departure_station, arrival_destination, {sq.month('date_of_purchase')} AS month_of_purchase,
+         CAST(sum(price) AS DECIMAL(22,2)) AS revenue
+  FROM rail_tickets WHERE date_of_purchase IS NOT NULL GROUP BY 1, 2, 3
+), l AS (
+  SELECT *, lag(revenue) OVER (PARTITION BY departure_station, arrival_destination ORDER BY month_of_purchase)
+            AS previous_revenue FROM c
+)
+SELECT departure_station, arrival_destination, month_of_purchase, revenue, previous_revenue,
+       CAST(revenue - previous_revenue AS DECIMAL(23,2)) AS revenue_change
+FROM l
+"""

@@ -19,6 +19,7 @@ from railsight.functions import (
 )
 from railsight.functions.expressions import WEEKDAY_ORDER, order_in
 from railsight.operators import sort_key, top_k, with_grand_totals
+from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, count_status, delay_col, delayed_only
 
 
@@ -189,3 +190,137 @@ def approx_delay_quantiles_by_station(tickets: DataFrame, accuracy: int = 10000)
         F.element_at("_q", 1).cast("int").alias("median_delay"),
         F.element_at("_q", 2).cast("int").alias("p95_delay"),
     )
+
+
+# Reference statements (DuckDB).
+_D = "journey_status = 'Delayed'"
+
+TOP_DELAY_STATIONS_SQL = f"""
+WITH s AS (
+  SELECT departure_station, {sq.delay_mean()} AS avg_time_diff
+  FROM rail_tickets WHERE {_D} GROUP BY 1
+), r AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY avg_time_diff DESC NULLS LAST, departure_station ASC NULLS LAST)
+                 AS INTEGER) AS avg_time_diff_ranked FROM s
+)
+SELECT * FROM r WHERE avg_time_diff_ranked <= 5
+"""
+
+DELAY_RATE_BY_CLASS_SQL = f"""
+WITH g AS (
+  SELECT ticket_class, {sq.month('date_of_purchase')} AS per_month, count(*) AS journey_count,
+         count(*) FILTER (WHERE {_D}) AS delayed_journey
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT *, {sq.pct('delayed_journey', 'journey_count')} AS prc_ratio FROM g
+"""
+
+DELAY_RATE_BY_JOURNEY_MONTH_SQL = f"""
+WITH g AS (
+  SELECT ticket_class, {sq.month('date_of_journey')} AS journey_month, count(*) AS journey_count,
+         count(*) FILTER (WHERE {_D}) AS delayed_journey
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT *, {sq.pct('delayed_journey', 'journey_count')} AS prc_ratio FROM g
+"""
+
+DELAY_BY_REASON_SQL = f"""
+SELECT reason_for_delay, {sq.delay_mean()} AS avg_time_diff FROM rail_tickets WHERE {_D} GROUP BY 1
+"""
+
+PUNCTUALITY_BY_DAY_TYPE_SQL = f"""
+SELECT CASE WHEN isodow(date_of_journey) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_of_week,
+       count(*) AS journey_count, count(*) FILTER (WHERE journey_status = 'On Time') AS on_time_journey,
+       count(*) FILTER (WHERE {_D}) AS delayed_journey
+FROM rail_tickets GROUP BY 1 ORDER BY 1
+"""
+
+DELAY_BY_WEEKDAY_SQL = f"""
+SELECT dayname(date_of_journey) AS day_of_week, {sq.delay_mean()} AS avg_time_diff
+FROM rail_tickets GROUP BY 1
+ORDER BY CASE WHEN day_of_week IS NULL THEN 0 ELSE isodow(min(date_of_journey)) END
+"""
+
+OVERALL_DELAY_RATE_SQL = f"""
+SELECT count(*) AS journey_count, count(*) FILTER (WHERE {_D}) AS delayed_journey,
+       {sq.pct(f"count(*) FILTER (WHERE {_D})", 'count(*)')} AS prc_ratio
+FROM rail_tickets
+"""
+
+OVERALL_AVG_DELAY_SQL = f"SELECT {sq.delay_mean()} AS avg_time_diff FROM rail_tickets WHERE {_D}"
+
+ROUTE_PUNCTUALITY_SQL = f"""
+WITH r AS (
+  SELECT departure_station, arrival_destination, count(*) AS journey_count,
+         count(*) FILTER (WHERE journey_status = 'On Time') AS on_time_journey
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT *, {sq.pct('on_time_journey', 'journey_count')} AS prc_ratio FROM r
+"""
+
+TOP_DELAY_ROUTES_SQL = f"""
+WITH r AS (
+  SELECT departure_station, arrival_destination, count(*) AS delayed_count, {sq.delay_mean()} AS avg_time_diff
+  FROM rail_tickets WHERE {_D} GROUP BY 1, 2
+), k AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY avg_time_diff DESC NULLS LAST, departure_station ASC NULLS LAST,
+                                    arrival_destination ASC NULLS LAST) AS INTEGER) AS rank FROM r
+)
+SELECT * FROM k WHERE rank <= 10
+"""
+
+WEEKDAY_DELAY_BY_STATION_SQL = f"""
+SELECT departure_station, dayname(date_of_journey) AS day_of_week, count(*) AS ticket_count,
+       {sq.delay_mean()} AS avg_time_diff
+FROM rail_tickets GROUP BY 1, 2
+"""
+
+DELAY_REASON_SHARE_SQL = f"""
+WITH g AS (SELECT reason_for_delay, count(*) AS delayed_count FROM rail_tickets WHERE {_D} GROUP BY 1)
+SELECT reason_for_delay, delayed_count, {sq.pct('delayed_count', 'sum(delayed_count) OVER ()')} AS share_pct FROM g
+"""
+
+CANCELLATION_RATE_BY_ROUTE_SQL = f"""
+WITH r AS (
+  SELECT departure_station, arrival_destination, count(*) AS journey_count,
+         count(*) FILTER (WHERE journey_status = 'Cancelled') AS cancelled_count
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT *, {sq.pct('cancelled_count', 'journey_count')} AS prc_ratio FROM r
+"""
+
+STATION_DELAY_RANK_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT {sq.month('date_of_purchase')} AS month_of_purchase, departure_station, {sq.delay_mean()} AS avg_time_diff
+  FROM rail_tickets WHERE {_D} GROUP BY 1, 2
+), k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month_of_purchase
+                                    ORDER BY avg_time_diff DESC NULLS LAST, departure_station ASC NULLS LAST)
+                 AS INTEGER) AS rank FROM c
+)
+SELECT * FROM k WHERE rank <= 3
+"""
+
+STATION_DELAY_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT departure_station, count(*) AS ticket_count, count(*) FILTER (WHERE {_D}) AS d FROM rail_tickets GROUP BY 1
+), z AS (
+  SELECT departure_station, ticket_count, d / ticket_count AS station_rate,
+         sum(d) OVER () / sum(ticket_count) OVER () AS overall_rate FROM s
+), q AS (
+  SELECT *, (station_rate - overall_rate) / sqrt(overall_rate * (1 - overall_rate) / ticket_count) AS z_score
+  FROM z WHERE overall_rate > 0 AND overall_rate < 1
+)
+SELECT * FROM q WHERE z_score > 3
+"""
+
+DELAY_MINUTES_HISTOGRAM_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN {sq.delay()} IS NULL THEN 'unknown' WHEN {sq.delay()} < 0 THEN 'negative'
+              WHEN {sq.delay()} <= 4 THEN '0-4' WHEN {sq.delay()} <= 14 THEN '5-14'
+              WHEN {sq.delay()} <= 29 THEN '15-29' WHEN {sq.delay()} <= 59 THEN '30-59'
+              WHEN {sq.delay()} <= 119 THEN '60-119' ELSE '120+' END AS delay_band
+  FROM rail_tickets WHERE {_D}
+), g AS (SELECT delay_band, count(*) AS ticket_count FROM b GROUP BY 1)
+SELECT delay_band, ticket_count, {sq.pct('ticket_count', 'sum(ticket_count) OVER ()')} AS share_pct FROM g
+"""

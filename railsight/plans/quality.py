@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railsight.functions import is_time_text, short_hour
 from railsight.operators import unpivot_one_row
+from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, is_status
 
 LABEL_COLUMNS = [
@@ -72,3 +73,42 @@ def status_consistency_check(tickets: DataFrame) -> DataFrame:
     one = tickets.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"c{i}") for i, p in enumerate(checks.values())])
     rows = [(name, [f"c{i}"]) for i, name in enumerate(checks)]
     return unpivot_one_row(one, rows, "check_name", ["row_count"])
+
+
+# Reference statements (DuckDB).
+LABEL_VARIANT_REPORT_SQL = "WITH v AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, {c} AS value FROM rail_tickets WHERE {c} IS NOT NULL" for c in LABEL_COLUMNS
+) + """
+), g AS (
+  SELECT column_name, value, count(*) AS row_count,
+         lower(regexp_replace(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS canonical
+  FROM v GROUP BY 1, 2
+)
+SELECT column_name, value, canonical, row_count,
+       count(*) OVER (PARTITION BY column_name, canonical) AS variant_count
+FROM g
+"""
+
+DUPLICATE_TICKET_REPORT_SQL = """
+SELECT transaction_id, count(*) AS copies FROM rail_tickets GROUP BY 1 HAVING count(*) >= 2
+"""
+
+TIME_TEXT_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches(trim({c}), {sq.TIME_RE})) AS invalid_count,
+       count(*) FILTER (WHERE regexp_matches(trim({c}), {sq.TIME_RE}) AND length(trim({c})) = 7)
+         AS short_hour_count
+FROM rail_tickets""" for c in TIME_COLUMNS)
+
+STATUS_CONSISTENCY_CHECK_SQL = """
+SELECT 'delayed_without_arrival' AS check_name,
+       count(*) FILTER (WHERE journey_status = 'Delayed' AND actual_arrival_time IS NULL) AS row_count FROM rail_tickets
+UNION ALL SELECT 'cancelled_with_arrival',
+       count(*) FILTER (WHERE journey_status = 'Cancelled' AND actual_arrival_time IS NOT NULL) FROM rail_tickets
+UNION ALL SELECT 'on_time_with_reason',
+       count(*) FILTER (WHERE journey_status = 'On Time' AND reason_for_delay IS NOT NULL) FROM rail_tickets
+UNION ALL SELECT 'journey_before_purchase',
+       count(*) FILTER (WHERE date_of_journey < date_of_purchase) FROM rail_tickets
+UNION ALL SELECT 'loaded_after_journey',
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) > date_of_journey) FROM rail_tickets
+"""

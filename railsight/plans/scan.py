@@ -14,6 +14,8 @@ from railsight.functions import (
     weekday_name,
 )
 from railsight.plans.base import delay_col
+from railsight.plans.sqltext import delay as _delay_sql
+from railsight.plans.sqltext import secs as _secs
 
 
 def ticket_scan(tickets: DataFrame) -> DataFrame:
@@ -54,3 +56,28 @@ def project_columns(tickets: DataFrame) -> DataFrame:
         F.col("date_of_journey").alias("travels_on"),
         lead_days("date_of_purchase", "date_of_journey").alias("lead_days"),
     )
+
+
+# Reference statements (DuckDB).
+
+TICKET_SCAN_SQL = f"""
+SELECT transaction_id, date_of_purchase, {_secs('time_of_purchase')} AS purchase_sec, purchase_type,
+       payment_method, ticket_class, ticket_type, price, departure_station, arrival_destination,
+       date_of_journey, {_secs('arrival_time')} AS arrival_sec, {_secs('actual_arrival_time')} AS actual_arrival_sec,
+       journey_status, reason_for_delay, loaded_at
+FROM rail_tickets
+"""
+
+TICKETS_ENRICHED_SQL = f"""
+SELECT transaction_id,
+       strftime(date_of_purchase, '%Y-%m') AS month_of_purchase,
+       CASE WHEN {_secs('time_of_purchase')} BETWEEN 18000 AND 43199 THEN 'Morning'
+            WHEN {_secs('time_of_purchase')} BETWEEN 43200 AND 61199 THEN 'Midday'
+            WHEN {_secs('time_of_purchase')} BETWEEN 61200 AND 79199 THEN 'Evening'
+            ELSE 'Night' END AS time_of_day,
+       CASE WHEN isodow(date_of_journey) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       dayname(date_of_journey) AS journey_weekday,
+       CAST({_delay_sql()} AS INTEGER) AS delay_minutes,
+       CAST(date_of_journey - date_of_purchase AS INTEGER) AS lead_days
+FROM rail_tickets
+"""
