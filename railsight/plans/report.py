@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,21 +60,30 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
-                          analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+                          analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                          concurrency: int = 4) -> DataFrame:
     """Write each analysis to ``out_dir/<name>`` and return (analysis, path, row_count).
 
     The ticket table is scanned once: the rows are kept in executor memory
     and disk for the duration of the batch, so every analysis aggregates the
     cached columns instead of re-reading the files. A lost cache block is
     recomputed from the scan. Each output is replaced whole, so a rerun
-    yields the same folders.
+    yields the same folders. Up to ``concurrency`` analyses are submitted at
+    once, so the small final stages of one analysis overlap the scans of the
+    next instead of leaving executors idle.
     """
     chosen = analyses or REPORT_ANALYSES
     base = tickets.persist(StorageLevel.MEMORY_AND_DISK)
     root = out_dir.rstrip("/")
+    base.count()
+
+    def write(item):
+        name, fn = item
+        fn(base).write.mode("overwrite").parquet(f"{root}/{name}")
+
     try:
-        for name, fn in chosen.items():
-            fn(base).write.mode("overwrite").parquet(f"{root}/{name}")
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            list(pool.map(write, chosen.items()))
     finally:
         base.unpersist()
     parts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
