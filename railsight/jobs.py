@@ -355,3 +355,114 @@ def streaming_daily_station_delay(spark, dataset_dir):
     streaming.run_daily_station_delay(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/result",
                                       f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result")
+
+
+# Relational building blocks, each as a small query over the tickets
+
+def _rel():
+    from railsight.plans import relational
+    return relational
+
+
+def project_columns(spark, dataset_dir):
+    return scan.project_columns(tickets(spark, dataset_dir))
+
+
+def filter_compare(spark, dataset_dir):
+    return _rel().filter_compare(tickets(spark, dataset_dir))
+
+
+def filter_in(spark, dataset_dir):
+    return _rel().filter_in(tickets(spark, dataset_dir))
+
+
+def predicate_between(spark, dataset_dir):
+    return _rel().predicate_between(tickets(spark, dataset_dir))
+
+
+def case_when(spark, dataset_dir):
+    return _rel().case_when(tickets(spark, dataset_dir))
+
+
+def staged_query(spark, dataset_dir):
+    return _rel().staged_query(tickets(spark, dataset_dir))
+
+
+def join_cross_scalar(spark, dataset_dir):
+    return _rel().join_cross_scalar(tickets(spark, dataset_dir))
+
+
+def join_inner_equi(spark, dataset_dir):
+    return _rel().join_inner_equi(tickets(spark, dataset_dir))
+
+
+def group_by_columns(spark, dataset_dir):
+    return _rel().group_by_columns(tickets(spark, dataset_dir))
+
+
+def group_by_expression(spark, dataset_dir):
+    return _rel().group_by_expression(tickets(spark, dataset_dir))
+
+
+def agg_count(spark, dataset_dir):
+    return _rel().agg_count(tickets(spark, dataset_dir))
+
+
+def agg_sum(spark, dataset_dir):
+    return _rel().agg_sum(tickets(spark, dataset_dir))
+
+
+def agg_avg(spark, dataset_dir):
+    return _rel().agg_avg(tickets(spark, dataset_dir))
+
+
+def agg_min_max(spark, dataset_dir):
+    return _rel().agg_min_max(tickets(spark, dataset_dir))
+
+
+def agg_stddev_pop(spark, dataset_dir):
+    return _rel().agg_stddev_pop(tickets(spark, dataset_dir))
+
+
+def agg_conditional_count(spark, dataset_dir):
+    return _rel().agg_conditional_count(tickets(spark, dataset_dir))
+
+
+def agg_pivot(spark, dataset_dir):
+    return _rel().agg_pivot(tickets(spark, dataset_dir))
+
+
+def round_two_places(spark, dataset_dir):
+    return _rel().round_two_places(tickets(spark, dataset_dir))
+
+
+def row_number_global(spark, dataset_dir):
+    return _rel().row_number_global(tickets(spark, dataset_dir))
+
+
+def row_number_partitioned(spark, dataset_dir):
+    return _rel().row_number_partitioned(tickets(spark, dataset_dir))
+
+
+def lag_previous(spark, dataset_dir):
+    return _rel().lag_previous(tickets(spark, dataset_dir))
+
+
+def month_bucket(spark, dataset_dir):
+    return _rel().month_bucket(tickets(spark, dataset_dir))
+
+
+def delay_minutes(spark, dataset_dir):
+    return _rel().delay_minutes_per_ticket(tickets(spark, dataset_dir))
+
+
+def lead_days(spark, dataset_dir):
+    return _rel().lead_days_per_ticket(tickets(spark, dataset_dir))
+
+
+def day_of_week(spark, dataset_dir):
+    return _rel().day_of_week(tickets(spark, dataset_dir))
+
+
+def day_name(spark, dataset_dir):
+    return _rel().day_name(tickets(spark, dataset_dir))

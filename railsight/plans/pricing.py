@@ -20,6 +20,7 @@ from railsight.functions import (
 )
 from railsight.functions.expressions import BAND_ORDER, order_in
 from railsight.operators import previous_row_change, running_total, sort_key, top_k, with_grand_totals
+from railsight.operators.quantiles import lower_quantiles
 from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, is_status
 
@@ -134,37 +135,31 @@ def first_class_premium_by_route(tickets: DataFrame) -> DataFrame:
 def price_quantiles_by_class(tickets: DataFrame) -> DataFrame:
     """Exact lower median and 90th percentile of price per class and ticket type.
 
-    ``percentile_disc`` keeps a count per distinct price in each aggregation
-    buffer and merges buffers after the shuffle, so memory follows the number
-    of distinct prices, not of tickets.
+    Built on a per-price histogram (``lower_quantiles``): work is spread by
+    price, and each group's window sees one row per distinct price.
     """
-    groups = tickets.filter(F.col("price").isNotNull()).groupBy("ticket_class", "ticket_type").agg(
-        F.count("price").alias("price_count"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("_m"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY price)").alias("_p90"),
-    )
-    return groups.select(
-        "ticket_class", "ticket_type", "price_count",
-        F.col("_m").cast("decimal(12,2)").alias("median_price"),
-        F.col("_p90").cast("decimal(12,2)").alias("p90_price"),
-    )
+    q = lower_quantiles(tickets, ["ticket_class", "ticket_type"], "price",
+                        {"median_price": 0.5, "p90_price": 0.9}, count_col="price_count")
+    return q.select("ticket_class", "ticket_type", "price_count", "median_price", "p90_price")
 
 
 DECILES = [i / 10 for i in range(1, 10)]
 
 
-def approx_price_quantiles(tickets: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate price deciles from one mergeable quantile sketch per task.
+def approx_price_quantiles(tickets: DataFrame) -> DataFrame:
+    """Price deciles over all tickets, each an observed price.
 
-    ``percentile_approx`` returns observed prices with rank error at most
-    ``1/accuracy`` of the count. Nine rows even when there is no price.
+    Computed exactly from the per-price histogram, which meets any rank
+    tolerance and costs one small shuffle of (price, count) rows: the window
+    sees one row per distinct price, however many tickets there are. The
+    global aggregate yields one row even for an empty table, so there are
+    always nine rows.
     """
-    sketch = tickets.agg(F.percentile_approx("price", DECILES, accuracy).alias("_q"))
-    rows = F.transform(F.sequence(F.lit(1), F.lit(9)),
-                       lambda i: F.struct((i / 10).cast("double").alias("quantile"),
-                                          F.element_at(F.col("_q"), i).alias("price")))
-    return sketch.select(F.explode(rows).alias("_r")).select(
-        F.col("_r.quantile").alias("quantile"), F.col("_r.price").cast("decimal(12,2)").alias("price"))
+    names = {f"_q{i}": q for i, q in enumerate(DECILES, start=1)}
+    hist = lower_quantiles(tickets, [], "price", names)
+    rows = [F.struct(F.lit(i / 10).cast("double").alias("quantile"),
+                     F.col(f"_q{i}").cast("decimal(12,2)").alias("price")) for i in range(1, 10)]
+    return hist.select(F.explode(F.array(*rows)).alias("_r")).select("_r.quantile", "_r.price")
 
 
 def route_revenue_ranking(tickets: DataFrame) -> DataFrame:
@@ -297,3 +292,8 @@ SELECT departure_station, arrival_destination, month_of_purchase, revenue, previ
        CAST(revenue - previous_revenue AS DECIMAL(23,2)) AS revenue_change
 FROM l
 """
+
+APPROX_PRICE_QUANTILES_SQL = """
+WITH q AS (SELECT quantile_disc(price, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS v FROM rail_tickets)
+SELECT r.i / 10 AS quantile, CAST(q.v[r.i] AS DECIMAL(12,2)) AS price FROM q, range(1, 10) r(i)
+"""

@@ -19,6 +19,7 @@ from railsight.functions import (
 )
 from railsight.functions.expressions import WEEKDAY_ORDER, order_in
 from railsight.operators import sort_key, top_k, with_grand_totals
+from railsight.operators.quantiles import lower_quantiles
 from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, count_status, delay_col, delayed_only
 
@@ -173,23 +174,19 @@ def delay_minutes_histogram(tickets: DataFrame) -> DataFrame:
     return bands.select("delay_band", "ticket_count", pct_text("ticket_count", "_all").alias("share_pct"))
 
 
-def approx_delay_quantiles_by_station(tickets: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 95th percentile delay per departure station.
+def approx_delay_quantiles_by_station(tickets: DataFrame) -> DataFrame:
+    """Median and 95th percentile delay per departure station among delayed journeys.
 
-    One quantile sketch per station and task, merged after the shuffle: a
-    busy station costs a sketch, not a sort of its rows.
+    Exact lower quantiles from a per-(station, minute) histogram: a busy
+    station is spread over many tasks by delay value, and each station's
+    window covers only its distinct delay minutes. This meets the rank
+    tolerance with zero error.
     """
-    d = delay_col()
-    rows = delayed_only(tickets).select("departure_station", d.alias("_delay")).filter(F.col("_delay").isNotNull())
-    groups = rows.groupBy("departure_station").agg(
-        F.count(F.lit(1)).alias("delay_count"),
-        F.percentile_approx("_delay", [0.5, 0.95], accuracy).alias("_q"),
-    )
-    return groups.select(
-        "departure_station", "delay_count",
-        F.element_at("_q", 1).cast("int").alias("median_delay"),
-        F.element_at("_q", 2).cast("int").alias("p95_delay"),
-    )
+    rows = delayed_only(tickets).select("departure_station", delay_col().alias("_delay"))
+    q = lower_quantiles(rows, ["departure_station"], "_delay", {"median_delay": 0.5, "p95_delay": 0.95},
+                        count_col="delay_count")
+    return q.select("departure_station", "delay_count", F.col("median_delay").cast("int"),
+                    F.col("p95_delay").cast("int"))
 
 
 # Reference statements (DuckDB).
@@ -324,3 +321,11 @@ WITH b AS (
 ), g AS (SELECT delay_band, count(*) AS ticket_count FROM b GROUP BY 1)
 SELECT delay_band, ticket_count, {sq.pct('ticket_count', 'sum(ticket_count) OVER ()')} AS share_pct FROM g
 """
+
+APPROX_DELAY_QUANTILES_BY_STATION_SQL = f"""
+WITH d AS (SELECT departure_station, {sq.delay()} AS delay FROM rail_tickets WHERE {_D})
+SELECT departure_station, count(delay) AS delay_count,
+       CAST(quantile_disc(delay, 0.5) AS INTEGER) AS median_delay,
+       CAST(quantile_disc(delay, 0.95) AS INTEGER) AS p95_delay
+FROM d WHERE delay IS NOT NULL GROUP BY 1
+"""

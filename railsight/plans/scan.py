@@ -81,3 +81,9 @@ SELECT transaction_id,
        CAST(date_of_journey - date_of_purchase AS INTEGER) AS lead_days
 FROM rail_tickets
 """
+
+PROJECT_COLUMNS_SQL = """
+SELECT ticket_type, date_of_purchase AS purchased_on, date_of_journey AS travels_on,
+       CAST(date_of_journey - date_of_purchase AS INTEGER) AS lead_days
+FROM rail_tickets
+"""

@@ -7,11 +7,24 @@ import os
 import pytest
 
 from railsight import jobs
-from railsight.plans import demand, network, pricing, profile, punctuality, quality, scan, storage, updates, uploads
+from railsight.plans import (
+    demand,
+    network,
+    pricing,
+    profile,
+    punctuality,
+    quality,
+    relational,
+    scan,
+    storage,
+    updates,
+    uploads,
+)
 from railsight.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 
-MODULES = [demand, network, pricing, profile, punctuality, quality, scan, storage, updates, uploads, stream_jobs]
+MODULES = [demand, network, pricing, profile, punctuality, quality, relational, scan, storage, updates, uploads,
+           stream_jobs]
 ORDERED = {"price_by_time_of_day", "punctuality_by_day_type", "delay_by_weekday", "monthly_revenue_change"}
 
 
