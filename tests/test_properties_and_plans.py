@@ -48,7 +48,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(report.REPORT_ANALYSES))
-def test_one_scan_and_no_python(tickets, name):
+def test_one_scan_and_no_python(spark, tickets, name):
+    spark.catalog.clearCache()
     plan = _plan(report.REPORT_ANALYSES[name](tickets))
     assert plan.count("FileScan parquet") == 1, plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -56,6 +57,7 @@ def test_one_scan_and_no_python(tickets, name):
 
 def test_status_filter_reaches_the_scan(spark, tickets):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    spark.catalog.clearCache()
     plan = _plan(punctuality.top_delay_stations(tickets))
     assert "PushedFilters: [IsNotNull(journey_status), EqualTo(journey_status,Delayed)]" in plan
     assert "ReadSchema: struct<departure_station:string,arrival_time:string,actual_arrival_time:string," \
