@@ -34,15 +34,14 @@ def fit_delay_model(train: DataFrame, reg_param: float = 0.01, max_iter: int = 5
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    hour = OneHotEncoder(inputCols=["scheduled_hour_ix"], outputCols=["scheduled_hour_vec"], handleInvalid="keep")
-    hour_ix = StringIndexer(inputCol="scheduled_hour", outputCol="scheduled_hour_ix", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["scheduled_hour_vec"],
-                                outputCol="features")
+    # One indexer over every input column counts all their labels in a single pass.
+    inputs = [*CATEGORICAL, "scheduled_hour"]
+    indexer = StringIndexer(inputCols=inputs, outputCols=[f"{c}_ix" for c in inputs], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in inputs],
+                            outputCols=[f"{c}_vec" for c in inputs], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in inputs], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, hour_ix, encoder, hour, assembler, lr]).fit(train)
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
 
 
 def score_delay_risk(model, features: DataFrame) -> DataFrame:
