@@ -110,6 +110,10 @@ def route_monthly_revenue_change(spark, dataset_dir):
     return pricing.route_monthly_revenue_change(tickets(spark, dataset_dir))
 
 
+def route_delay_trend(spark, dataset_dir):
+    return punctuality.route_delay_trend(tickets(spark, dataset_dir))
+
+
 # Delays and punctuality
 
 def top_delay_stations(spark, dataset_dir):
@@ -252,6 +256,10 @@ def status_consistency_check(spark, dataset_dir):
     return quality.status_consistency_check(tickets(spark, dataset_dir))
 
 
+def late_load_report(spark, dataset_dir):
+    return quality.late_load_report(tickets(spark, dataset_dir))
+
+
 # Network, sampling and models
 
 def reachable_stations(spark, dataset_dir):

@@ -18,7 +18,7 @@ from railsight.functions import (
     weekday_name,
 )
 from railsight.functions.expressions import WEEKDAY_ORDER, order_in
-from railsight.operators import sort_key, top_k, with_grand_totals
+from railsight.operators import previous_row_change, sort_key, top_k, with_grand_totals
 from railsight.operators.quantiles import lower_quantiles
 from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, count_status, delay_col, delayed_only
@@ -155,6 +155,25 @@ def station_delay_outliers(tickets: DataFrame, threshold: float = 3.0) -> DataFr
     return scored.filter((F.col("overall_rate") > 0) & (F.col("overall_rate") < 1) & (F.col("z_score") > threshold))
 
 
+def route_delay_trend(tickets: DataFrame) -> DataFrame:
+    """Mean delay per directed route and purchase month among delayed journeys, with its change.
+
+    The change is taken on the same route's previous month present in the
+    data; a route's first month has no previous value. Rows without a
+    purchase date have no month and are left out. The window runs over the
+    aggregated (route, month) cells, so a route that holds a large share of
+    the tickets still adds only one row per month to its partition.
+    """
+    cells = delayed_only(tickets).filter(F.col("date_of_purchase").isNotNull()).groupBy(
+        "departure_station", "arrival_destination", month_label("date_of_purchase").alias("month_of_purchase")
+    ).agg(F.count(F.lit(1)).alias("delayed_count"), *_delay_aggs())
+    means = cells.select("departure_station", "arrival_destination", "month_of_purchase", "delayed_count",
+                         _delay_mean().alias("avg_time_diff"))
+    return previous_row_change(means, [F.col("month_of_purchase").asc()], "avg_time_diff",
+                               "previous_avg_time_diff", "avg_time_diff_change",
+                               partition_by=["departure_station", "arrival_destination"])
+
+
 # Delay-length bands in minutes, inclusive bounds; below zero is 'negative'.
 DELAY_BANDS = [("0-4", 0, 4), ("5-14", 5, 14), ("15-29", 15, 29), ("30-59", 30, 59), ("60-119", 60, 119)]
 
@@ -329,3 +348,15 @@ SELECT departure_station, count(delay) AS delay_count,
        CAST(quantile_disc(delay, 0.95) AS INTEGER) AS p95_delay
 FROM d WHERE delay IS NOT NULL GROUP BY 1
 """
+
+ROUTE_DELAY_TREND_SQL = f"""
+WITH c AS (
+  SELECT departure_station, arrival_destination, {sq.month('date_of_purchase')} AS month_of_purchase,
+         count(*) AS delayed_count, {sq.delay_mean()} AS avg_time_diff
+  FROM rail_tickets WHERE {_D} AND date_of_purchase IS NOT NULL GROUP BY 1, 2, 3
+), l AS (
+  SELECT *, lag(avg_time_diff) OVER (PARTITION BY departure_station, arrival_destination
+                                     ORDER BY month_of_purchase) AS previous_avg_time_diff FROM c
+)
+SELECT *, avg_time_diff - previous_avg_time_diff AS avg_time_diff_change FROM l
+"""

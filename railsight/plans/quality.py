@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railsight.functions import is_time_text, short_hour
+from railsight.functions import is_time_text, pct_text, short_hour
 from railsight.operators import unpivot_one_row
 from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, is_status
@@ -75,6 +75,27 @@ def status_consistency_check(tickets: DataFrame) -> DataFrame:
     return unpivot_one_row(one, rows, "check_name", ["row_count"])
 
 
+def late_load_report(tickets: DataFrame) -> DataFrame:
+    """Tickets that reached the table after their journey date, per load day and departure station.
+
+    A ticket is late when the calendar date of ``loaded_at`` is after its
+    journey date; a null journey date is never late. Only (load day,
+    station) groups holding a late ticket are listed, each with every ticket
+    loaded there that day for scale, the late share and the largest number
+    of days late. Late rows are the ones an event-time stream with a
+    watermark would drop, so this shows how far behind the loads run.
+    """
+    load_day = F.to_date(F.col("loaded_at"))
+    days_late = F.datediff(load_day, F.col("date_of_journey"))
+    late = F.coalesce(days_late > 0, F.lit(False))
+    groups = tickets.groupBy(load_day.alias("load_day"), "departure_station").agg(
+        F.count(F.lit(1)).alias("loaded_count"), F.count_if(late).alias("late_count"),
+        F.max(F.when(late, days_late)).alias("max_days_late"))
+    return groups.filter(F.col("late_count") > 0).select(
+        "load_day", "departure_station", "loaded_count", "late_count",
+        pct_text("late_count", "loaded_count").alias("late_pct"), "max_days_late")
+
+
 # Reference statements (DuckDB).
 LABEL_VARIANT_REPORT_SQL = "WITH v AS (\n" + "\n  UNION ALL\n".join(
     f"  SELECT '{c}' AS column_name, {c} AS value FROM rail_tickets WHERE {c} IS NOT NULL" for c in LABEL_COLUMNS
@@ -112,3 +133,16 @@ UNION ALL SELECT 'journey_before_purchase',
 UNION ALL SELECT 'loaded_after_journey',
        count(*) FILTER (WHERE CAST(loaded_at AS DATE) > date_of_journey) FROM rail_tickets
 """
+
+LATE_LOAD_REPORT_SQL = f"""
+WITH g AS (
+  SELECT CAST(loaded_at AS DATE) AS load_day, departure_station, count(*) AS loaded_count,
+         count(*) FILTER (WHERE CAST(loaded_at AS DATE) > date_of_journey) AS late_count,
+         max(CASE WHEN CAST(loaded_at AS DATE) > date_of_journey
+                  THEN CAST(loaded_at AS DATE) - date_of_journey END) AS max_days_late
+  FROM rail_tickets GROUP BY 1, 2
+)
+SELECT load_day, departure_station, loaded_count, late_count, {sq.pct('late_count', 'loaded_count')} AS late_pct,
+       max_days_late
+FROM g WHERE late_count > 0
+"""

@@ -27,6 +27,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "price_quantiles_by_class": pricing.price_quantiles_by_class,
     "route_revenue_ranking": pricing.route_revenue_ranking,
     "route_monthly_revenue_change": pricing.route_monthly_revenue_change,
+    "route_delay_trend": punctuality.route_delay_trend,
     "top_delay_stations": punctuality.top_delay_stations,
     "delay_rate_by_class": punctuality.delay_rate_by_class,
     "delay_rate_by_journey_month": punctuality.delay_rate_by_journey_month,
@@ -56,6 +57,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "station_scorecard": demand.station_scorecard,
     "time_text_quality": quality.time_text_quality,
     "status_consistency_check": quality.status_consistency_check,
+    "late_load_report": quality.late_load_report,
 }
 
 

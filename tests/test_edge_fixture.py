@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from railsight.plans import demand, pricing, profile, punctuality
+from railsight.plans import demand, pricing, profile, punctuality, quality
 from tests.fixtures import edge_tickets, empty_tickets
 
 
@@ -127,3 +129,31 @@ def test_empty_table(spark):
     assert rows(punctuality.overall_delay_rate(e)) == [(0, 0, None)]
     assert rows(pricing.approx_price_quantiles(e)) == [(q / 10, None) for q in range(1, 10)]
     assert rows(punctuality.top_delay_stations(e)) == []
+
+
+def test_route_delay_trend(t):
+    # A second delayed A -> B ticket two months later, 45 minutes late.
+    later = t.filter("transaction_id = 'TX0000000000000000'").withColumn(
+        "transaction_id", F.lit("TX00000000000000AA")).withColumn(
+        "date_of_purchase", F.to_date(F.lit("2024-02-10"))).withColumn("actual_arrival_time", F.lit("10:45:00"))
+    got = as_set(punctuality.route_delay_trend(t.unionByName(later)))
+    assert got == {
+        ("A", "B", "2023-12", 1, D("30.00"), None, None), ("A", "B", "2024-02", 1, D("45.00"), D("30.00"), D("15.00")),
+        ("B", "A", "2024-01", 1, D("0.00"), None, None), ("C", "A", "2024-01", 1, D("-1420.00"), None, None),
+        ("D", "A", "2024-01", 1, D("30.00"), None, None), ("E", "A", "2024-01", 1, D("45.00"), None, None),
+        ("F", "A", "2024-03", 1, D("10.00"), None, None), ("G", "A", "2024-04", 1, None, None, None)}
+    assert rows(punctuality.route_delay_trend(empty_tickets(t.sparkSession))) == []
+
+
+def test_late_load_report(t):
+    # Station A's tickets are loaded on 2 January and G's journey date is unknown.
+    shifted = t.withColumn("loaded_at", F.when(F.col("departure_station") == "A",
+                                               F.lit("2024-01-02 09:00:00").cast("timestamp_ntz"))
+                           .otherwise(F.col("loaded_at"))) \
+        .withColumn("date_of_journey", F.when(F.col("departure_station") == "G", F.lit(None).cast("date"))
+                    .otherwise(F.col("date_of_journey")))
+    day = dt.date(2024, 5, 1)
+    assert as_set(quality.late_load_report(shifted)) == {
+        (dt.date(2024, 1, 2), "A", 3, 1, "33.33%", 1), (day, "B", 1, 1, "100.00%", 119),
+        (day, "C", 1, 1, "100.00%", 118), (day, "D", 2, 2, "100.00%", 116), (day, "E", 1, 1, "100.00%", 89),
+        (day, "F", 1, 1, "100.00%", 58)}
