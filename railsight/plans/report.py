@@ -63,7 +63,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
                           analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                          concurrency: int = 4) -> DataFrame:
+                          concurrency: int = 8) -> DataFrame:
     """Write each analysis to ``out_dir/<name>`` and return (analysis, path, row_count).
 
     The ticket table is scanned once: the rows are kept in executor memory

@@ -45,12 +45,18 @@ def merge_journey_updates(tickets: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def orphan_updates(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """Updates naming a transaction id that no ticket has, one row per update id."""
-    ids = tickets.select("transaction_id")
+    """Updates naming a transaction id that no ticket has, one row per update id.
+
+    Ticket ids are made distinct before the anti join: the partial aggregate
+    folds repeated copies of a ticket inside each map task, so an id held by
+    many rows reaches the join as one row, and the join reuses the
+    aggregate's partitioning by transaction id without another shuffle.
+    """
+    ids = tickets.select("transaction_id").distinct()
     orphans = updates.join(ids, "transaction_id", "left_anti")
-    return orphans.groupBy("update_id").agg(
-        F.first("transaction_id").alias("transaction_id"), F.first("updated_at").alias("updated_at")
-    ).select("update_id", "transaction_id", "updated_at")
+    # Rows sharing an update id are whole copies, so grouping by all three
+    # columns leaves one row per update id, as a hash aggregate with no sort.
+    return orphans.select("update_id", "transaction_id", "updated_at").distinct()
 
 
 def write_merged_tickets(tickets: DataFrame, updates: DataFrame, table_path: str, orphans_path: str) -> None:

@@ -172,7 +172,9 @@ def append_new_tickets(spark: SparkSession, table_path: str, uploads: DataFrame,
             if n_new <= broadcast_limit:
                 held = table_ids.join(F.broadcast(upload_ids), "transaction_id", "left_semi").distinct()
             else:
-                held = table_ids.join(upload_ids, "transaction_id", "left_semi").distinct()
+                # Distinct first: copies of one id fold map-side, and the semi
+                # join reuses that partitioning instead of shuffling again.
+                held = table_ids.distinct().join(upload_ids, "transaction_id", "left_semi")
             fresh = loaded.join(held, "transaction_id", "left_anti")
         else:
             fresh = loaded
