@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from railsight.functions import month_label
 from railsight.plans.base import CANCELLED, DELAYED, count_status
 from railsight.plans.updates import OUTCOME_FIELDS, latest_updates
-from railsight.session import checkpoint_root, path_exists
 from railsight.sources import TICKET_SCHEMA, UPDATE_SCHEMA, stream_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,61 +61,116 @@ def ingest_ticket_stream(spark: SparkSession, source: str, table_path: str, chec
     return _run(writer, available_now, checkpoint)
 
 
-# Number of hash buckets the current-status table is split into; a batch
-# rewrites only the buckets its updates touch.
-STATUS_BUCKETS = 16
+# A compaction folds the deltas into a new base after this many batches.
+STATUS_COMPACT_EVERY = 8
 
 _STATUS_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
     T.StructField("update_id", T.LongType()),
     T.StructField("updated_at", T.TimestampNTZType()),
     *[T.StructField(c, T.StringType()) for c in OUTCOME_FIELDS],
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 
+def _numbered(n: int, prefix: str) -> str:
+    return f"{prefix}{n:012d}"
+
+
+def _complete_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix><n>`` subfolders of ``folder`` whose write committed (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit() \
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _status_inputs(spark: SparkSession, table_path: str, through: int | None = None) -> tuple[bool, list[str]]:
+    """The committed folders that make up the table: the newest base and the deltas after it.
+
+    With ``through``, only a base older than batch ``through`` and deltas up
+    to it are taken, which are the inputs of the compaction at that batch.
+    Returns whether a base is among them, and their paths.
+    """
+    root = table_path.rstrip("/")
+    bases = _complete_numbers(spark, f"{root}/base", "v")
+    deltas = _complete_numbers(spark, f"{root}/delta", "b")
+    if through is not None:
+        bases = [v for v in bases if v < through]
+        deltas = [b for b in deltas if b <= through]
+    base = bases[-1] if bases else -1
+    paths = [f"{root}/base/{_numbered(base, 'v')}"] if bases else []
+    paths += [f"{root}/delta/{_numbered(b, 'b')}" for b in deltas if b > base]
+    return bool(bases), paths
+
+
+def _reduce_status(spark: SparkSession, has_base: bool, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], _STATUS_SCHEMA)
+    rows = spark.read.schema(_STATUS_SCHEMA).parquet(*paths)
+    if has_base and len(paths) == 1:
+        return rows
+    return latest_updates(rows)
+
+
 def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-status table, one row per transaction id."""
-    return spark.read.schema(_STATUS_SCHEMA).parquet(table_path).drop("bucket")
+    """The current-status table, one row per transaction id.
+
+    The newest committed base is combined with the deltas written after it
+    and reduced by the latest-wins rule: a two-phase aggregate by
+    transaction id, so a read costs one shuffle of the base and the recent
+    deltas. A folder whose write has not committed is ignored, so a reader
+    never sees half of a batch or of a compaction.
+    """
+    return _reduce_status(spark, *_status_inputs(spark, table_path))
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+def compact_status_table(spark: SparkSession, table_path: str, version: int) -> None:
+    """Fold the newest older base and the deltas up to batch ``version`` into base ``version``.
 
+    Readers keep using the previous base and the deltas until the new base
+    has committed. Older bases and deltas stay in place and are no longer
+    read; removing them is left to the table's retention policy.
+    """
+    merged = _reduce_status(spark, *_status_inputs(spark, table_path, through=version))
+    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/base/{_numbered(version, 'v')}")
 
-def merge_status_batch(spark: SparkSession, batch: DataFrame, table_path: str,
-                       buckets: int = STATUS_BUCKETS) -> None:
-    """Upsert one batch of updates into the bucketed current-status table.
 
-    The batch is reduced to its latest update per ticket, unioned with the
-    stored rows of the buckets it touches, and reduced again by the same
-    latest-wins rule, which is idempotent: replaying a batch after a restart
-    changes nothing. The merged buckets are pinned in the checkpoint folder
-    and then replace their old folders (dynamic partition overwrite).
+def merge_status_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int,
+                       compact_every: int = STATUS_COMPACT_EVERY) -> None:
+    """Upsert one batch of updates into the current-status table (merge on read).
+
+    The batch is reduced to its latest update per ticket and written as the
+    delta of its batch id, so a batch costs in proportion to the batch, not
+    to the table. Every ``compact_every`` batches the deltas are folded into
+    a new base. A batch replayed after a restart has the same id and the
+    same input, so it rewrites the same delta and the same base; the
+    latest-wins rule is idempotent, so nothing is applied twice.
     """
-    incoming = latest_updates(batch).withColumn("bucket", _bucket(buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table_path):
-        stored = spark.read.schema(_STATUS_SCHEMA).parquet(table_path).filter(F.col("bucket").isin(touched))
-        combined = stored.unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest_updates(combined.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(table_path))
+    latest_updates(batch).write.mode("overwrite").parquet(
+        f"{table_path.rstrip('/')}/delta/{_numbered(batch_id, 'b')}")
+    if (batch_id + 1) % max(1, compact_every) == 0:
+        compact_status_table(spark, table_path, batch_id)
 
 
 def run_latest_journey_status(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                               available_now: bool = True, max_files: int | None = None,
-                              buckets: int = STATUS_BUCKETS):
-    """Stream journey updates into a current-status table keyed by transaction id."""
+                              compact_every: int = STATUS_COMPACT_EVERY):
+    """Stream journey updates into a current-status table keyed by transaction id.
+
+    The table belongs to this query's checkpoint, as a file sink's output
+    does: its folders are named by the query's batch ids.
+    """
     stream = _read_stream(spark, UPDATE_SCHEMA, source, max_files)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: merge_status_batch(spark, batch, table_path, buckets))
+        lambda batch, batch_id: merge_status_batch(spark, batch, table_path, batch_id, compact_every))
     return _run(writer, available_now, checkpoint)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railsight import jobs
 from railsight.plans.updates import latest_updates
-from railsight.session import work_dir
+from railsight.session import local_path, work_dir
 from railsight.sources import read_tickets
 from railsight.streaming import (
     ingest_ticket_stream,
@@ -17,7 +17,12 @@ from railsight.streaming import (
     run_latest_journey_status,
     run_monthly_revenue,
 )
-from railsight.streaming.jobs import daily_station_counts, monthly_revenue_totals, read_status_table
+from railsight.streaming.jobs import (
+    daily_station_counts,
+    merge_status_batch,
+    monthly_revenue_totals,
+    read_status_table,
+)
 
 
 def _sorted(df):
@@ -57,11 +62,29 @@ def test_latest_status_out_of_order_batches(spark, data_root):
     add = _split_source(spark, ups, source, 3, "update_id")
     for i in range(3):
         add(i)
-        run_latest_journey_status(spark, source, table, ckpt, buckets=4)
-    run_latest_journey_status(spark, source, table, ckpt, buckets=4)
+        run_latest_journey_status(spark, source, table, ckpt, compact_every=2)
+    run_latest_journey_status(spark, source, table, ckpt, compact_every=2)
+    # Batches 0 and 1 were folded into a base; batch 2 is still a delta.
+    assert sorted(os.listdir(local_path(f"{table}/base"))) == ["v000000000001"]
     assert _sorted(read_status_table(spark, table)) == _sorted(latest_updates(ups))
 
 
+def test_status_batch_replay_and_uncommitted_folders(spark, data_root):
+    ups = jobs.journey_updates(spark, os.path.join(data_root, "sf0.01"))
+    first, second = ups.filter("update_id % 2 = 0"), ups.filter("update_id % 2 = 1")
+    table = f"{work_dir(spark, 'test_status_replay')}/table"
+    merge_status_batch(spark, first, table, 0, compact_every=2)
+    merge_status_batch(spark, second, table, 1, compact_every=2)
+    # A restart replays batch 1: same delta, same base, same result.
+    merge_status_batch(spark, second, table, 1, compact_every=2)
+    expected = _sorted(latest_updates(ups))
+    assert _sorted(read_status_table(spark, table)) == expected
+    # A compaction that stopped before committing leaves a folder without _SUCCESS.
+    first.limit(5).write.parquet(f"{table}/base/v000000000009")
+    os.remove(os.path.join(local_path(f"{table}/base/v000000000009"), "_SUCCESS"))
+    assert _sorted(read_status_table(spark, table)) == expected
+
+
 def test_running_aggregates_resume(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     tickets = jobs.tickets(spark, d)
