@@ -63,7 +63,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
                           analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                          concurrency: int = 8) -> DataFrame:
+                          concurrency: int = 8, cache_input: bool = True) -> DataFrame:
     """Write each analysis to ``out_dir/<name>`` and return (analysis, path, row_count).
 
     The ticket table is scanned once: the rows are kept in executor memory
@@ -73,11 +73,17 @@ def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
     yields the same folders. Up to ``concurrency`` analyses are submitted at
     once, so the small final stages of one analysis overlap the scans of the
     next instead of leaving executors idle.
+
+    With ``cache_input=False`` nothing is persisted and each analysis reads
+    only its own columns from the files, with its filters pushed into the
+    scan. That reads more in total but needs no executor storage for a copy
+    of the table, for inputs larger than the cluster's local disks.
     """
     chosen = analyses or REPORT_ANALYSES
-    base = tickets.persist(StorageLevel.MEMORY_AND_DISK)
+    base = tickets.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else tickets
     root = out_dir.rstrip("/")
-    base.count()
+    if cache_input:
+        base.count()
 
     def write(item):
         name, fn = item
@@ -87,7 +93,8 @@ def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             list(pool.map(write, chosen.items()))
     finally:
-        base.unpersist()
+        if cache_input:
+            base.unpersist()
     parts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("analysis"), F.lit(f"{root}/{name}").alias("path"), "row_count")
              for name in chosen]

@@ -78,8 +78,13 @@ def test_report_writes_every_analysis(spark):
     got = {r["analysis"]: r["row_count"] for r in summary.collect()}
     assert set(got) == set(report.REPORT_ANALYSES)
     assert got["row_count"] == 1 and got["price_by_time_of_day"] == 4
-    again = report.write_analysis_report(spark, edge_tickets(spark), out)
+    # A rerun without the cached copy replaces every output with the same rows.
+    first = {name: sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr)
+             for name in ("monthly_revenue_change", "route_delay_trend", "late_load_report")}
+    again = report.write_analysis_report(spark, edge_tickets(spark), out, cache_input=False)
     assert {r["analysis"]: r["row_count"] for r in again.collect()} == got
+    assert all(sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr) == rows
+               for name, rows in first.items())
 
 
 def test_ticket_scan_round_trip(spark):
