@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railsight.functions import day_type, time_seconds, weekday_name
 from railsight.plans.base import DELAYED, is_status
 
-CATEGORICAL = ["route", "ticket_class", "ticket_type", "purchase_type", "journey_weekday", "day_type"]
+# The route enters the model as its two ends: one level per station
+# generalises to station pairs seen rarely, where one level per pair would
+# only memorise their few journeys.
+CATEGORICAL = ["departure_station", "arrival_destination", "ticket_class", "ticket_type", "purchase_type",
+               "journey_weekday", "day_type"]
+
+# L2 strengths tried when choosing the regularisation on validation rows.
+REG_GRID = (0.01, 0.03, 0.1, 0.3)
 
 
 def delay_features(tickets: DataFrame) -> DataFrame:
@@ -16,8 +27,8 @@ def delay_features(tickets: DataFrame) -> DataFrame:
     sched = time_seconds("arrival_time")
     return tickets.select(
         "transaction_id",
-        F.concat_ws(" -> ", F.coalesce("departure_station", F.lit("?")),
-                    F.coalesce("arrival_destination", F.lit("?"))).alias("route"),
+        F.coalesce("departure_station", F.lit("?")).alias("departure_station"),
+        F.coalesce("arrival_destination", F.lit("?")).alias("arrival_destination"),
         F.coalesce("ticket_class", F.lit("?")).alias("ticket_class"),
         F.coalesce("ticket_type", F.lit("?")).alias("ticket_type"),
         F.coalesce("purchase_type", F.lit("?")).alias("purchase_type"),
@@ -28,7 +39,12 @@ def delay_features(tickets: DataFrame) -> DataFrame:
     )
 
 
-def fit_delay_model(train: DataFrame, reg_param: float = 0.01, max_iter: int = 50):
+def _hash_share(seed: int) -> F.Column:
+    """A fixed draw in [0, 1) per transaction id, so copies of a ticket always fall together."""
+    return F.pmod(F.xxhash64("transaction_id", F.lit(seed)), F.lit(1000)) / 1000.0
+
+
+def fit_delay_model(train: DataFrame, reg_param: float = 0.03, max_iter: int = 50):
     """Logistic regression on one-hot categorical inputs and the scheduled hour."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -44,6 +60,32 @@ def fit_delay_model(train: DataFrame, reg_param: float = 0.01, max_iter: int = 5
     return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
 
 
+def choose_reg_param(train: DataFrame, grid: Sequence[float] = REG_GRID, valid_share: float = 0.25,
+                     seed: int = 11) -> float:
+    """The L2 strength from ``grid`` with the lowest log loss on validation rows.
+
+    The validation rows are a hash share of ``train`` by transaction id, so
+    rows held out from ``train`` elsewhere are never used. The best strength
+    shrinks as the data grows, which is why it is chosen, not fixed. The
+    candidate fits run concurrently.
+    """
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    if len(grid) == 1:
+        return grid[0]
+    draw = _hash_share(seed)
+    fit_part, valid = train.filter(draw >= valid_share), train.filter(draw < valid_share)
+    evaluator = MulticlassClassificationEvaluator(metricName="logLoss", labelCol="label",
+                                                  probabilityCol="probability")
+
+    def loss(reg: float) -> float:
+        return evaluator.evaluate(fit_delay_model(fit_part, reg).transform(valid))
+
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        losses = list(pool.map(loss, grid))
+    return grid[losses.index(min(losses))]
+
+
 def score_delay_risk(model, features: DataFrame) -> DataFrame:
     """Each ticket with its predicted chance of a delayed journey."""
     from pyspark.ml.functions import vector_to_array
@@ -54,16 +96,22 @@ def score_delay_risk(model, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("delay_probability"))
 
 
-def delay_risk_model(tickets: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+def delay_risk_model(tickets: DataFrame, test_share: float = 0.2, seed: int = 7,
+                     grid: Sequence[float] = REG_GRID) -> DataFrame:
     """Train on most tickets, then score every ticket and mark the held-out ones.
 
     The split is a hash of the transaction id, so copies of a ticket fall on
-    the same side and the held-out rows stay unseen by the fit.
+    the same side and the held-out rows stay unseen by the fit and by the
+    choice of regularisation. The training features are kept in executor
+    memory and disk while the candidate models and the final one are fitted,
+    so the table is scanned once for all of them.
     """
-    features = delay_features(tickets)
-    draw = F.pmod(F.xxhash64("transaction_id", F.lit(seed)), F.lit(1000)) / 1000.0
-    features = features.withColumn("held_out", draw < test_share)
-    model = fit_delay_model(features.filter(~F.col("held_out")))
+    features = delay_features(tickets).withColumn("held_out", _hash_share(seed) < test_share)
+    train = features.filter(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_delay_model(train, choose_reg_param(train, grid))
+    finally:
+        train.unpersist()
     return score_delay_risk(model, features)
 
 

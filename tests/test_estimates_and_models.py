@@ -95,16 +95,26 @@ def test_stratified_sample_is_reproducible_and_per_station(tickets):
     assert only.count() == total["Kingsmere Central"]
 
 
-def test_delay_model_beats_chance_on_held_out_rows(tickets):
-    scored = models.delay_risk_model(tickets).filter("held_out")
-    pairs = [(r[0], r[1]) for r in scored.select("delay_probability", "label").collect()]
-    pos = [p for p, y in pairs if y == 1.0]
-    neg = [p for p, y in pairs if y == 0.0]
-    assert pos and neg and all(0.0 <= p <= 1.0 for p, _ in pairs)
-    import random
-    rnd = random.Random(0)
-    wins = sum((a > b) + 0.5 * (a == b) for a, b in ((rnd.choice(pos), rnd.choice(neg)) for _ in range(20000)))
-    assert wins / 20000 > 0.5
+def _log_loss(p):
+    p = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
+    return -F.avg(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+
+
+def test_delay_model_beats_the_base_rate_on_held_out_rows(tickets):
+    scored = models.delay_risk_model(tickets).cache()
+    base_rate = scored.filter(~F.col("held_out")).agg(F.avg("label")).first()[0]
+    held = scored.filter("held_out")
+    n, lo, hi, model_loss, base_loss = held.agg(
+        F.count(F.lit(1)), F.min("delay_probability"), F.max("delay_probability"),
+        _log_loss(F.col("delay_probability")), _log_loss(F.lit(base_rate))).first()
+    assert n > 0 and 0.0 <= lo <= hi <= 1.0
+    assert model_loss < base_loss
+    assert scored.count() == tickets.count()
+    scored.unpersist()
+
+
+def test_a_single_strength_is_used_without_validation(tickets):
+    assert models.choose_reg_param(models.delay_features(tickets), grid=(0.05,)) == 0.05
 
 
 def test_demand_forecast_covers_every_route(tickets):
@@ -113,3 +123,33 @@ def test_demand_forecast_covers_every_route(tickets):
         "departure_station", "arrival_destination").distinct().count()
     assert fc.count() == routes
     assert fc.filter((F.col("forecast_tickets") < 0) | (F.col("forecast_month") != "2024-05")).count() == 0
+
+
+def test_demand_forecast_matches_a_least_squares_fit_per_route(tickets):
+    import numpy as np
+
+    cells = defaultdict(lambda: [0, 0.0])
+    for dep, arr, day, price in tickets.filter(F.col("date_of_purchase").isNotNull()).select(
+            "departure_station", "arrival_destination", "date_of_purchase", "price").collect():
+        cell = cells[(dep, arr, day.year * 12 + day.month - 1)]
+        cell[0] += 1
+        cell[1] += float(price) if price is not None else 0.0
+    following = max(m for _, _, m in cells) + 1
+    series = defaultdict(list)
+    for (dep, arr, m), (n, revenue) in cells.items():
+        series[(dep, arr)].append((m, n, revenue))
+
+    def predict(points, i):
+        points = sorted(points)
+        if len(points) == 1:
+            return max(points[0][i], 0.0)
+        slope, intercept = np.polyfit([p[0] for p in points], [p[i] for p in points], 1)
+        return max(intercept + slope * following, 0.0)
+
+    got = {(r[0], r[1]): r for r in models.monthly_demand_forecast(tickets).collect()}
+    assert set(got) == set(series)
+    for route, points in series.items():
+        row = got[route]
+        assert row["history_months"] == len(points)
+        assert abs(row["forecast_tickets"] - predict(points, 1)) < 0.011
+        assert abs(float(row["forecast_revenue"]) - predict(points, 2)) < 0.011
