@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BATCH_BYTES = 4_000_000
 
@@ -69,3 +69,16 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str,
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """A text column's values, null as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def even_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """At most ``rows`` rows, spread evenly over the hashes of ``keys``; the same ones on every run.
+
+    Rows that surely lie beyond the sample are left out where they are read,
+    so what tasks send to the driver does not grow with their number.
+    """
+    place = F.xxhash64(*keys)
+    share = 2 * rows / max(df.count(), 1)
+    if share < 1:
+        df = df.where(F.pmod(place, F.lit(1 << 30)) < int(share * (1 << 30)))
+    return df.orderBy(F.pmod(place, F.lit(1 << 30)), *keys).limit(rows)

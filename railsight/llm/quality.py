@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from railsight.llm.batches import read_table
+from railsight.llm.batches import even_sample, read_table
 from railsight.llm.rules import with_statistics
 from railsight.session import work_dir
 
@@ -135,11 +135,11 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, trees: int = TRE
     Without documents labelled bad, or without documents, nothing is rejected.
     """
     passed = statistics.where(~base_failed())
-    rows = np.array(passed.select(*features(), F.xxhash64("doc_id").alias("place"))
-                    .orderBy("place", *FEATURES).limit(trees * TREE_ROWS).collect(), dtype=float)
+    rows = np.array(even_sample(passed.select("doc_id", *features()), trees * TREE_ROWS, "doc_id")
+                    .select(*FEATURES).collect(), dtype=float)
     if not len(rows):
         return QualityModel(None, 1.0)
-    forest = IsolationForest.fit(rows[:, :-1], trees)
+    forest = IsolationForest.fit(rows, trees)
     labelled = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
     counts = (with_anomaly(passed, forest).join(labelled, "doc_id")
               .groupBy(F.floor(F.col("anomaly") * SCORE_BINS).cast("int").alias("bin"), "quality").count().collect())

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from railsight.llm.batches import read_table
+from railsight.llm.batches import LOWER, UPPER, even_sample, read_table
 
 #: (host and path prefix, verdict); a rule fits its host and all subdomains, and the longest that fits wins.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -19,16 +19,23 @@ RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
 TRAINING_ROWS = 20_000
 FEATURES = ("length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens",
             "has_file_suffix", "suffix_share", "suffix_blocked")
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def with_host_and_path(df: DataFrame, column: str = "url") -> DataFrame:
-    """``df`` with ``host`` in lower case and ``path``; both are empty for a null url or one without ``://``."""
-    after = F.when(F.instr(column, "://") > 0, F.expr(f"substr({column}, instr({column}, '://') + 3)"))
-    host = F.regexp_extract(after, r"\A([^/?#]*)", 1)
-    path = F.regexp_extract(after, r"\A[^/?#]*([^?#]*)", 1)
-    return (df.withColumn("host", F.coalesce(F.translate(host, _UPPER, _LOWER), F.lit("")))
-            .withColumn("path", F.coalesce(path, F.lit(""))))
+def _after_scheme(url: Column) -> Column:
+    """What follows the first ``://``; null if there is none."""
+    start = F.instr(url, "://")
+    return F.when(start > 0, F.substr(url, start + 3))
+
+
+def url_host(url: Column) -> Column:
+    """The host in lower case, up to the path, query or fragment; empty for a null url or one without ``://``."""
+    host = F.regexp_extract(_after_scheme(url), r"\A([^/?#]*)", 1)
+    return F.coalesce(F.translate(host, UPPER, LOWER), F.lit(""))
+
+
+def url_path(url: Column) -> Column:
+    """The path, from its first slash to the query or fragment; empty where the host is missing."""
+    return F.coalesce(F.regexp_extract(_after_scheme(url), r"\A[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def with_rule(df: DataFrame, rules=RULES) -> DataFrame:
@@ -78,7 +85,7 @@ def fit_url_model(df: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 20, de
     ``df`` has the features and ``rule_verdict``. At most ``rows`` labelled
     urls are taken, evenly over their hashes.
     """
-    labelled = (df.where("rule_verdict is not null").orderBy(F.xxhash64("url", "host", "path"), "url").limit(rows)
+    labelled = (even_sample(df.where("rule_verdict is not null"), rows, "url")
                 .select(*FEATURES, (F.col("rule_verdict") == "block").cast("double").alias("blocked")))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     vectors = vectors.select("features", "blocked").coalesce(1).cache()
@@ -101,7 +108,8 @@ def judge_urls(df: DataFrame, rules=RULES, rows: int = TRAINING_ROWS) -> DataFra
     made = {*FEATURES, "host", "path", "rule", "verdict", "rule_verdict", "suffix", "features", "block_score",
             "rawPrediction", "probability", "prediction"}
     names = [c for c in df.columns if c not in made]
-    features = with_lexical_features(with_rule(with_host_and_path(df.select(*names)), rules))
+    features = with_lexical_features(with_rule(
+        df.select(*names, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules))
     features = features.join(suffix_statistics(features), "suffix", "left")
     model = fit_url_model(features, rows)
     if model is None:
