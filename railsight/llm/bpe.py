@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import regex
+from tokenizers import Tokenizer
 
 # Characters that str.split takes for white space and regular expressions don't.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _SPACE = regex.compile(r"\s+")
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 600_000
 _CACHED_PAIRS = 1_000_000
 _BATCH_CHARS = 2_000_000
 _USUAL_LENGTH = 3
@@ -35,28 +37,120 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(shifted)) for b in range(256)]
 
 
-class TrieEncoder:
-    """Encodes whole texts to token ids; a text's ids are little-endian unsigned 32-bit bytes."""
+class WordEncoder:
+    """Encodes whole texts to token ids; a text's ids are little-endian unsigned 32-bit bytes.
+
+    Subclasses say how distinct words are encoded. Words met lately stay known.
+    """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model = spec["model"]
-        self.end = model["end_of_word_suffix"]
-        vocab: dict[str, int] = model["vocab"]
-        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in [*vocab.items(), *added.items()]}
-        self.added = added
-        self._added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._symbols = dict(enumerate(_byte_symbols()))
-        self._bytes = {i: i.to_bytes(4, "little") for i in self.tokens}
+        self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of distinct words, which are written in byte symbols."""
+        raise NotImplementedError
+
+    def _normalize(self, text: str) -> str:
+        text = unicodedata.normalize("NFC", text)
+        # A capital sigma becomes the same letter wherever it stands.
+        return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+
+    def _spell(self, word: str) -> str:
+        """A word in byte symbols."""
+        if word.isascii() and word.isprintable():  # these characters stand for themselves
+            return word
+        return word.encode().decode("latin-1").translate(self._symbols)
+
+    def _add(self, chunks: set[str]) -> None:
+        """Make all ``chunks`` known; what was not met lately is forgotten once too much is known."""
+        if len(self._cache) + len(chunks) > _CACHED_CHUNKS:
+            self._older, self._cache = self._cache, {}
+        known, older = self._cache, self._older
+        single, split = [], {}
+        for chunk in chunks:
+            ids = older.get(chunk)
+            if ids is not None:
+                known[chunk] = ids
+            elif chunk.isalpha():
+                single.append(chunk)
+            elif chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():  # most of the others
+                split[chunk] = (chunk[:-1], chunk[-1])
+            else:
+                split[chunk] = self._words.findall(chunk)
+        # A word is a chunk too, so that one also met with a comma is encoded just once.
+        spelled = {self._spell(w): w for words in (single, *split.values()) for w in words if w not in known}
+        for word, ids in self.encode_words(spelled).items():
+            known[spelled[word]] = ids
+        for chunk, words in split.items():
+            if len(words) != 1 or words[0] != chunk:
+                known[chunk] = b"".join([known[w] for w in words])
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts in which no added token is spelled out."""
+        texts = [self._normalize(t) for t in texts]
+        chunks = [_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
+        every = set().union(*chunks)
+        known = self._cache
+        self._add(every.difference(known))
+        if self._cache is not known:
+            self._add(every.difference(self._cache))
+        ids = self._cache.__getitem__
+        return [b"".join(map(ids, own)) for own in chunks]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order; texts are taken a few megabytes at a time."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= _BATCH_CHARS:
+                yield from self._encode(part)
+                part, size = [], 0
+        yield from self._encode(part)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        if self._added is None or not any(t in text for text in texts for t in self.added):
+            yield from self._plain(texts)
+            return
+        for text in texts:
+            parts = self._added.split(text)
+            plain = iter(self._plain(parts[::2]))
+            yield b"".join(self.added[p].to_bytes(4, "little") if k % 2 else next(plain) for k, p in enumerate(parts))
+
+
+class LibraryEncoder(WordEncoder):
+    """Leaves distinct words to the BPE model of the tokenizers library."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._model = Tokenizer.from_str(definition).model
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        tokenize = self._model.tokenize
+        return {w: array("I", [t.id for t in tokenize(w)]).tobytes() for w in words}
+
+
+class TrieEncoder(WordEncoder):
+    """Encodes distinct words by a walk over their trie."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model = json.loads(definition)["model"]
+        self.end = model["end_of_word_suffix"]
+        vocab: dict[str, int] = model["vocab"]
+        self._bytes = {i: i.to_bytes(4, "little") for i in vocab.values()}
         self._merge: dict[tuple[int, int], int] = {}
         self._right: dict[int, list[tuple[int, int]]] = {}
         self._left: dict[int, list[tuple[int, int]]] = {}
         self._inner: dict[str, int] = {}
         self._last: dict[str, int] = {}
         self._follows: dict[tuple[int, int], bool] = {}
-        self._cache: dict[str, bytes] = {}
         self._learn(vocab, model["merges"])
         # Just one token fits, so lengths are tried from the most usual on.
         lengths = {len(t) for t in [*self._inner, *self._last]}
@@ -103,7 +197,7 @@ class TrieEncoder:
             known = self._follows[a, b] = not self._crossed(a, b, len(self._merge))
         return known
 
-    def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct words, written in byte symbols, by one depth-first walk over their trie."""
         root: dict = {}
         for word in words:
@@ -146,63 +240,23 @@ class TrieEncoder:
                     stack.append((depth + 1, s, below))
         return found
 
-    def _split(self, chunk: str) -> list[str]:
-        """The words of a chunk without white space, in byte symbols."""
-        if "Σ" in chunk:  # a capital sigma becomes the same letter wherever it stands
-            low = "".join(c.lower() for c in unicodedata.normalize("NFC", chunk))
-        else:
-            low = unicodedata.normalize("NFC", chunk).lower()
-        if low.isascii() and low.isprintable():  # these characters stand for themselves
-            return [low] if low.isalpha() else self._words.findall(low)
-        words = [low] if low.isalpha() else self._words.findall(low)
-        return [w.encode().decode("latin-1").translate(self._symbols) for w in words]
 
-    def _add(self, chunks: set[str]) -> None:
-        if len(self._cache) + len(chunks) > _CACHED_CHUNKS:
-            self._cache = {}
-        split = {c: self._split(c) for c in chunks}
-        ids = self._encode_words({w for words in split.values() for w in words})
-        for chunk, words in split.items():
-            self._cache[chunk] = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
+@lru_cache(maxsize=2)
+def trie_encoder(definition: str) -> TrieEncoder:
+    """One encoder for each definition and Python process, so that its words stay known between tasks."""
+    return TrieEncoder(definition)
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts in which no added token is spelled out."""
-        chunks = [_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        known = self._cache
-        new = {c for own in chunks for c in own if c not in known}
-        if new:
-            held = len(known)
-            self._add(new)
-            if len(self._cache) < held + len(new):
-                self._add({c for own in chunks for c in own} - self._cache.keys())
-        known = self._cache.__getitem__
-        return [b"".join(map(known, own)) for own in chunks]
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text, in order; texts are taken a few megabytes at a time."""
-        part, size = [], 0
-        for text in texts:
-            part.append(text)
-            size += len(text)
-            if size >= _BATCH_CHARS:
-                yield from self._encode(part)
-                part, size = [], 0
-        yield from self._encode(part)
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        if self._added is None or not any(t in text for text in texts for t in self.added):
-            yield from self._plain(texts)
-            return
-        for text in texts:
-            parts = self._added.split(text)
-            plain = iter(self._plain(parts[::2]))
-            yield b"".join(self._bytes[self.added[p]] if k % 2 else next(plain) for k, p in enumerate(parts))
+@lru_cache(maxsize=2)
+def library_encoder(definition: str) -> LibraryEncoder:
+    return LibraryEncoder(definition)
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TrieEncoder:
-    """One encoder for each definition and Python process, so that its words stay known between tasks."""
-    return TrieEncoder(definition)
+def token_spellings(definition: str) -> dict[int, str]:
+    """Every token's own text by its id, added tokens included."""
+    spec = json.loads(definition)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
 def read_definition(path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from railsight.llm.batches import read_table, small_batches, texts, tokenizer_path
-from railsight.llm.bpe import encoder, read_definition
+from railsight.llm.bpe import library_encoder, read_definition
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -77,7 +77,7 @@ def pack_documents(df: DataFrame, definition: str, column: str = "text", capacit
     end = end_token.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(definition)
+        bpe = library_encoder(definition)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[pa.RecordBatch] = []
         ids: list[bytes] = []

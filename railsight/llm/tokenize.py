@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from railsight.llm.batches import read_table, small_batches, texts, tokenizer_path
-from railsight.llm.bpe import encoder, read_definition
+from railsight.llm.bpe import read_definition, token_spellings, trie_encoder
+
+
+DECODED_ROWS = 500
 
 
 def encode_text(df: DataFrame, definition: str, column: str = "text", into: str = "tokens") -> DataFrame:
@@ -22,7 +25,7 @@ def encode_text(df: DataFrame, definition: str, column: str = "text", into: str
     kept = df.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(definition)
+        bpe = trie_encoder(definition)
         for batch in small_batches(batches, column):
             ids = list(bpe.encode(texts(batch, column)))
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -41,11 +44,14 @@ def decode_tokens(df: DataFrame, definition: str, column: str = "tokens", into:
     kept = df.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = encoder(definition).tokens.__getitem__
+        spelled = token_spellings(definition).__getitem__
         for batch in batches:
-            decoded = [" ".join(map(spelled, ids or ())) for ids in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())],
-                                             [*batch.schema.names, into])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                decoded = [" ".join(map(spelled, ids.values.to_numpy().tolist())) if ids.is_valid else ""
+                           for ids in part.column(column)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())],
+                                                 [*part.schema.names, into])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(into, T.StringType())]))
 
