@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from railsight.llm.batches import read_table, small_batches, texts
 from railsight.llm.suffixes import sort_suffixes
@@ -167,6 +167,15 @@ def repeated_spans(df: DataFrame) -> DataFrame:
     return runs.select("doc_id", merged.alias("spans"))
 
 
+def _without_spans(data: Column, spans: Column) -> Column:
+    """The bytes of ``data`` outside ``spans``."""
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(data)))
+    parts = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("a"), start.alias("b")))
+    return F.aggregate(parts, F.lit("").cast("binary"),
+                       lambda all_, p: F.concat(all_, F.substring(data, p["a"] + 1, p["b"] - p["a"])))
+
+
 def remove_repeated_passages(df: DataFrame) -> DataFrame:
     """``df`` with ``spans``, as repeated_spans gives them (null if none), and ``left``: the text's other bytes.
 
@@ -176,11 +185,32 @@ def remove_repeated_passages(df: DataFrame) -> DataFrame:
     names = [c for c in df.columns if c not in ("spans", "left")]
     joined = df.select(*names).join(repeated_spans(df), "doc_id", "left")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    ends = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    starts = F.concat(F.col("spans.start"), F.array(F.octet_length(data)))
-    parts = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("a"), start.alias("b")))
-    left = F.aggregate(parts, F.lit("").cast("binary"), lambda all_, p: F.concat(all_, F.substring(data, p["a"] + 1, p["b"] - p["a"])))
-    return joined.select(*names, "spans", F.when(F.col("spans").isNull(), data).otherwise(left).alias("left"))
+    return joined.select(*names, "spans", F.when(F.col("spans").isNull(), data).otherwise(
+        _without_spans(data, F.col("spans"))).alias("left"))
+
+
+def remove_passages_from_text(df: DataFrame) -> DataFrame:
+    """``df`` with repeated passages taken out of ``text``.
+
+    A character stays whole if a span covers just some of its bytes. Texts
+    without repeated passages, null ones too, stay as they are. Other columns
+    are kept, but for one named ``spans``.
+    """
+    names = [c for c in df.columns if c != "spans"]
+    data = F.col("text").cast("binary")
+
+    def inner_bytes(at: Column, step: int) -> Column:
+        """How many bytes from ``at`` on, going by ``step``, continue a character; there are three at most."""
+        count = F.lit(0)
+        for k in (2, 1, 0):
+            count = F.when(F.hex(F.substring(data, at + k * step + 1, 1)).between("80", "BF"), count + 1).otherwise(0)
+        return count
+
+    whole = F.transform("spans", lambda s: F.struct((s["start"] + inner_bytes(s["start"], 1)).alias("start"),
+                                                    (s["end"] - inner_bytes(s["end"], -1)).alias("end")))
+    left = _without_spans(data, whole).cast("string")
+    return df.select(*names).join(repeated_spans(df), "doc_id", "left").select(
+        *(F.when(F.col("spans").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in names))
 
 
 def document_passages(spark: SparkSession, dataset_dir: str) -> DataFrame:
