@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A readable time of day: optional surrounding spaces, hour 0-23 with one or
 # two digits, then two-digit minutes and seconds.
-TIME_TEXT_PATTERN = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_TEXT_PATTERN = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Purchase-time bands, inclusive bounds in seconds since midnight; anything
 # else, including an unreadable or missing time, is Night.

@@ -292,6 +292,15 @@ def ticket_upload_load(spark, dataset_dir):
     return spark.read.schema(UPLOAD_LOAD_SCHEMA).parquet(f"{out}/tickets")
 
 
+def ticket_incremental_append(spark, dataset_dir):
+    """The ticket table with uploaded tickets it does not hold yet; these go to a folder of their own."""
+    from railsight.plans import uploads as up
+    base = tickets(spark, dataset_dir)
+    added = f"{work_dir(spark, 'ticket_incremental_append')}/added"
+    up.append_new_tickets(spark, added, ticket_uploads(spark, dataset_dir), base)
+    return base.unionByName(read_tickets(spark, added))
+
+
 def ticket_upload_rejects(spark, dataset_dir):
     from railsight.plans import uploads as up
     return up.ticket_upload_rejects(ticket_uploads(spark, dataset_dir))

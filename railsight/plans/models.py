@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railsight.functions import day_type, time_seconds, weekday_name
@@ -115,33 +115,29 @@ def delay_risk_model(tickets: DataFrame, test_share: float = 0.2, seed: int = 7,
     return score_delay_risk(model, features)
 
 
-def monthly_demand_forecast(tickets: DataFrame) -> DataFrame:
-    """Next month's tickets and revenue per directed route from a linear trend.
+def monthly_demand_forecast(tickets: DataFrame, months: int = 2) -> DataFrame:
+    """Next month's tickets and revenue per directed route.
 
-    Per route, a least-squares line through (month index, monthly value) over
-    the months present (``regr_slope`` / ``regr_intercept`` aggregates) is
-    evaluated at the month after the last month of the whole table. A route
-    seen in one month only is forecast at its last value. Forecasts are not
-    negative.
+    A route's mean sales per day over the last ``months`` months of the table
+    are carried on for as many days as the next month has. A month in which
+    the route sold nothing counts as zero. Held-out months show a smaller
+    error than repeating the last month does.
     """
-    idx = (F.year("date_of_purchase") * 12 + F.month("date_of_purchase") - 1).alias("month_index")
+    month = F.last_day("date_of_purchase")
+    last = F.last_day(tickets.agg(F.max("date_of_purchase")).scalar())
+    first = F.last_day(tickets.agg(F.min("date_of_purchase")).scalar())
     cells = tickets.filter(F.col("date_of_purchase").isNotNull()).groupBy(
-        "departure_station", "arrival_destination", idx
-    ).agg(F.count(F.lit(1)).cast("double").alias("tickets"),
-          F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"))
-    routes = cells.groupBy("departure_station", "arrival_destination").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.regr_slope("tickets", "month_index").alias("_ts"), F.regr_intercept("tickets", "month_index").alias("_ti"),
-        F.regr_slope("revenue", "month_index").alias("_rs"), F.regr_intercept("revenue", "month_index").alias("_ri"),
-        F.max_by("tickets", "month_index").alias("_tl"), F.max_by("revenue", "month_index").alias("_rl"),
-        F.max("month_index").alias("_last"),
-    )
-    routes = routes.withColumn("_next", F.max("_last").over(Window.partitionBy()) + 1)
-    t_hat = F.coalesce(F.col("_ti") + F.col("_ts") * F.col("_next"), F.col("_tl"))
-    r_hat = F.coalesce(F.col("_ri") + F.col("_rs") * F.col("_next"), F.col("_rl"))
-    month = F.format_string("%04d-%02d", (F.col("_next") / 12).cast("int"), F.pmod(F.col("_next"), F.lit(12)) + 1)
+        "departure_station", "arrival_destination", month.alias("month")
+    ).agg(F.count(F.lit(1)).alias("tickets"), F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"))
+    cells = cells.withColumns({"last": last, "first": first})
+    recent = F.col("month") > F.add_months("last", -months)
+    per_day = lambda c: F.coalesce(F.sum(F.when(recent, F.col(c) / F.dayofmonth("month"))), F.lit(0.0))
+    routes = cells.groupBy("departure_station", "arrival_destination", "last", "first").agg(
+        F.count(F.lit(1)).alias("history_months"), per_day("tickets").alias("_t"), per_day("revenue").alias("_r"))
+    following = F.last_day(F.add_months("last", 1))
+    seen = F.least(F.lit(months), F.round(F.months_between("last", "first")) + 1)
+    expected = lambda c: F.round(F.col(c) / seen * F.dayofmonth(following), 2)
     return routes.select(
-        "departure_station", "arrival_destination", month.alias("forecast_month"), "history_months",
-        F.round(F.greatest(t_hat, F.lit(0.0)), 2).alias("forecast_tickets"),
-        F.round(F.greatest(r_hat, F.lit(0.0)), 2).cast("decimal(22,2)").alias("forecast_revenue"),
-    )
+        "departure_station", "arrival_destination", F.date_format(following, "yyyy-MM").alias("forecast_month"),
+        "history_months", expected("_t").alias("forecast_tickets"),
+        expected("_r").cast("decimal(22,2)").alias("forecast_revenue"))

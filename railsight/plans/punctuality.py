@@ -115,9 +115,15 @@ def weekday_delay_by_station(tickets: DataFrame) -> DataFrame:
 
 
 def delay_reason_share(tickets: DataFrame) -> DataFrame:
-    """How delayed journeys divide among stated reasons, as counts and shares."""
-    groups = delayed_only(tickets).groupBy("reason_for_delay").agg(F.count(F.lit(1)).alias("delayed_count"))
-    groups = with_grand_totals(groups, {"delayed_count": "_all"})
+    """How delayed journeys divide among stated reasons, as counts and shares.
+
+    Reasons are free text, so there can be very many; their total is a query
+    of one row, and no task holds them all.
+    """
+    delayed = delayed_only(tickets)
+    total = delayed.agg(F.count(F.lit(1))).scalar()
+    groups = (delayed.groupBy("reason_for_delay").agg(F.count(F.lit(1)).alias("delayed_count"))
+              .withColumn("_all", total))
     return groups.select("reason_for_delay", "delayed_count", pct_text("delayed_count", "_all").alias("share_pct"))
 
 

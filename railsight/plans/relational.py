@@ -77,11 +77,12 @@ def join_inner_equi(tickets: DataFrame) -> DataFrame:
     """Monthly tickets and monthly delayed tickets as two aggregates joined on the month.
 
     Both sides hold one row per month, so the join is between two tiny
-    inputs; an inner equi-join drops the null month.
+    inputs; an inner equi-join drops the null month. A month without delays
+    stays, with 0.
     """
     month = month_label("date_of_purchase").alias("month_of_purchase")
     totals = tickets.groupBy(month).agg(F.count(F.lit(1)).alias("ticket_count"))
-    delayed = delayed_only(tickets).groupBy(month).agg(F.count(F.lit(1)).alias("delayed_trip"))
+    delayed = tickets.groupBy(month).agg(count_status(DELAYED).alias("delayed_trip"))
     return totals.join(delayed, "month_of_purchase", "inner")
 
 
@@ -244,8 +245,8 @@ FROM g CROSS JOIN t
 JOIN_INNER_EQUI_SQL = f"""
 WITH a AS (SELECT {sq.month('date_of_purchase')} AS month_of_purchase, count(*) AS ticket_count
            FROM rail_tickets GROUP BY 1),
-b AS (SELECT {sq.month('date_of_purchase')} AS month_of_purchase, count(*) AS delayed_trip
-      FROM rail_tickets WHERE {_DEL} GROUP BY 1)
+b AS (SELECT {sq.month('date_of_purchase')} AS month_of_purchase, count(*) FILTER (WHERE {_DEL}) AS delayed_trip
+      FROM rail_tickets GROUP BY 1)
 SELECT a.month_of_purchase, ticket_count, delayed_trip FROM a JOIN b ON a.month_of_purchase = b.month_of_purchase
 """
 

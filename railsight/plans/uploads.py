@@ -9,16 +9,18 @@ aggregation, so no group of lines is ever sorted or collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railsight.session import checkpoint_root, path_exists
 from railsight.sources import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_FIELDS
 
-# Strict field formats of an export line, applied to the trimmed text.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-PRICE_PATTERN = r"^[0-9]{1,10}(\.[0-9]{1,2})?$"
+# Strict field formats of an export line, applied to the trimmed text; \z, unlike $, allows no line end after it.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+PRICE_PATTERN = r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"
 STATUS_LABELS = ["On Time", "Delayed", "Cancelled"]
 REQUIRED_TEXT = ["purchase_type", "payment_method", "ticket_class", "ticket_type",
                  "departure_station", "arrival_destination"]
@@ -143,51 +145,32 @@ def load_ticket_uploads(uploads: DataFrame, tickets_path: str, rejects_path: str
         classified.unpersist()
 
 
-# Upper bound on the number of uploaded transaction ids that are broadcast
-# to find the ones the ticket table already holds.
-BROADCAST_ID_LIMIT = 2_000_000
-
-
-def append_new_tickets(spark: SparkSession, table_path: str, uploads: DataFrame,
-                       broadcast_limit: int = BROADCAST_ID_LIMIT) -> int:
-    """Append the uploaded tickets whose transaction id the table does not hold yet.
+def append_new_tickets(spark: SparkSession, table_path: str, uploads: DataFrame, base: DataFrame | None = None) -> int:
+    """Append the uploaded tickets whose transaction id isn't held yet, and return their number.
 
-    The table is read for its ids only (column pruning). When the upload is
-    small enough, its ids are broadcast and matched against the streamed
-    table column, so the large table is never shuffled; otherwise both sides
-    are shuffled by id. A rerun, or a rerun after a stop part-way through the
-    write, finds the ids already appended and adds only what is missing.
-    Returns the number of rows appended.
+    Held are the ids in the folder ``table_path`` and, if given, in ``base``:
+    a table that is left as it is, so that the folder takes new tickets only.
+    Ids are read alone and meet the upload in one anti join. A rerun, also
+    after a stop part-way through the write, finds the ids already appended
+    and adds just what is missing.
     """
-    loaded = ticket_upload_load(uploads).drop("file_name", "line_no") \
-        .withColumn("loaded_at", F.localtimestamp()).select(*TICKET_COLUMNS)
-    loaded = loaded.persist()
-    try:
-        n_new = loaded.count()
-        if n_new == 0:
-            return 0
-        if path_exists(spark, table_path):
-            table_ids = spark.read.schema(TICKET_SCHEMA).parquet(table_path).select("transaction_id")
-            upload_ids = loaded.select("transaction_id")
-            if n_new <= broadcast_limit:
-                held = table_ids.join(F.broadcast(upload_ids), "transaction_id", "left_semi").distinct()
-            else:
-                # Distinct first: copies of one id fold map-side, and the semi
-                # join reuses that partitioning instead of shuffling again.
-                held = table_ids.distinct().join(upload_ids, "transaction_id", "left_semi")
-            fresh = loaded.join(held, "transaction_id", "left_anti")
-        else:
-            fresh = loaded
-        # Pin the new rows in the shared checkpoint folder before writing, so a
-        # retried task never re-reads the table it is appending to.
-        checkpoint_root(spark)
-        fresh = fresh.select(*TICKET_COLUMNS).checkpoint(eager=True)
-        appended = fresh.count()
-        if appended:
-            fresh.write.mode("append").parquet(table_path)
-        return appended
-    finally:
-        loaded.unpersist()
+    fresh = (ticket_upload_load(uploads).drop("file_name", "line_no")
+             .withColumn("loaded_at", F.localtimestamp()).select(*TICKET_COLUMNS))
+    exists = path_exists(spark, table_path)
+    held = [base] if base is not None else []
+    if exists:
+        held.append(spark.read.schema(TICKET_SCHEMA).parquet(table_path))
+    if held:
+        ids = reduce(DataFrame.unionAll, [t.select("transaction_id") for t in held])
+        fresh = fresh.join(ids, "transaction_id", "left_anti").select(*TICKET_COLUMNS)
+    # Pinned in the shared checkpoint folder, so that a retried task never
+    # reads the table it is appending to.
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint(eager=True)
+    appended = fresh.count()
+    if appended or not exists:
+        fresh.write.mode("append").parquet(table_path)
+    return appended
 
 
 # Reference statements (DuckDB).

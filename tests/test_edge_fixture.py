@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from railsight.plans import demand, pricing, profile, punctuality, quality
+from railsight.plans import demand, pricing, profile, punctuality, quality, relational
 from tests.fixtures import edge_tickets, empty_tickets
 
 
@@ -157,3 +157,22 @@ def test_late_load_report(t):
         (dt.date(2024, 1, 2), "A", 3, 1, "33.33%", 1), (day, "B", 1, 1, "100.00%", 119),
         (day, "C", 1, 1, "100.00%", 118), (day, "D", 2, 2, "100.00%", 116), (day, "E", 1, 1, "100.00%", 89),
         (day, "F", 1, 1, "100.00%", 58)}
+
+
+def test_a_month_without_delays_stays_in_the_join(t):
+    others = t.where("transaction_id <> 'TX0000000000000000'")  # the delayed ticket of December
+    assert as_set(relational.join_inner_equi(others)) == {
+        ("2023-12", 1, 0), ("2024-01", 5, 4), ("2024-03", 1, 1), ("2024-04", 2, 1)}
+
+
+def test_delay_reason_share(t):
+    assert as_set(punctuality.delay_reason_share(t)) == {
+        ("Weather", 3, "42.86%"), ("Signal Failure", 1, "14.29%"), ("Staff Shortage", 1, "14.29%"),
+        ("Technical Issue", 1, "14.29%"), (None, 1, "14.29%")}
+
+
+def test_a_line_end_makes_a_time_unreadable(t):
+    late = t.withColumn("time_of_purchase", F.lit("10:05:07\n"))
+    assert [r.purchase_hour for r in demand.hourly_purchase_profile(late).collect()] == [None]
+    found = {r[0]: r.invalid_count for r in quality.time_text_quality(late).collect()}
+    assert found["time_of_purchase"] == 10

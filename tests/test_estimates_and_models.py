@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import os
 from collections import defaultdict, deque
 
@@ -125,31 +126,36 @@ def test_demand_forecast_covers_every_route(tickets):
     assert fc.filter((F.col("forecast_tickets") < 0) | (F.col("forecast_month") != "2024-05")).count() == 0
 
 
-def test_demand_forecast_matches_a_least_squares_fit_per_route(tickets):
-    import numpy as np
-
+def monthly_sales(tickets):
+    """Tickets and revenue by route and month, months counted from year 0."""
     cells = defaultdict(lambda: [0, 0.0])
     for dep, arr, day, price in tickets.filter(F.col("date_of_purchase").isNotNull()).select(
             "departure_station", "arrival_destination", "date_of_purchase", "price").collect():
-        cell = cells[(dep, arr, day.year * 12 + day.month - 1)]
+        cell = cells[(dep, arr), day.year * 12 + day.month - 1]
         cell[0] += 1
         cell[1] += float(price) if price is not None else 0.0
-    following = max(m for _, _, m in cells) + 1
-    series = defaultdict(list)
-    for (dep, arr, m), (n, revenue) in cells.items():
-        series[(dep, arr)].append((m, n, revenue))
-
-    def predict(points, i):
-        points = sorted(points)
-        if len(points) == 1:
-            return max(points[0][i], 0.0)
-        slope, intercept = np.polyfit([p[0] for p in points], [p[i] for p in points], 1)
-        return max(intercept + slope * following, 0.0)
+    return cells
+
 
+def test_demand_forecast_matches_a_count_by_hand(tickets):
+    cells = monthly_sales(tickets)
+    days = lambda m: calendar.monthrange(m // 12, m % 12 + 1)[1]
+    last = max(m for _, m in cells)
     got = {(r[0], r[1]): r for r in models.monthly_demand_forecast(tickets).collect()}
-    assert set(got) == set(series)
-    for route, points in series.items():
-        row = got[route]
-        assert row["history_months"] == len(points)
-        assert abs(row["forecast_tickets"] - predict(points, 1)) < 0.011
-        assert abs(float(row["forecast_revenue"]) - predict(points, 2)) < 0.011
+    assert set(got) == {route for route, _ in cells}
+    for route, row in got.items():
+        assert row["history_months"] == sum(r == route for r, _ in cells)
+        for k, name in enumerate(("forecast_tickets", "forecast_revenue")):
+            daily = sum(cells.get((route, m), (0, 0.0))[k] / days(m) for m in (last, last - 1)) / 2
+            assert abs(float(row[name]) - daily * days(last + 1)) < 0.011
+
+
+def test_demand_forecast_beats_repeating_the_last_month(tickets):
+    cells = monthly_sales(tickets)
+    held_out = max(m for _, m in cells)
+    forecasts = models.monthly_demand_forecast(tickets.where(
+        F.col("date_of_purchase") < F.make_date(F.lit(held_out // 12), F.lit(held_out % 12 + 1), F.lit(1)))).collect()
+    for k, name in enumerate(("forecast_tickets", "forecast_revenue")):
+        sold = [cells.get(((r[0], r[1]), held_out), (0, 0.0))[k] for r in forecasts]
+        before = [cells.get(((r[0], r[1]), held_out - 1), (0, 0.0))[k] for r in forecasts]
+        assert sum(abs(float(r[name]) - s) for r, s in zip(forecasts, sold)) < sum(abs(b - s) for b, s in zip(before, sold))

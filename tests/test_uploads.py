@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from railsight.plans import uploads
@@ -93,8 +94,28 @@ def test_append_adds_only_unseen_ids_and_rerun_adds_nothing(spark):
     assert uploads.append_new_tickets(spark, table, frame(spark, lines)) == 0
     ids = sorted(r[0] for r in read_tickets(spark, table).select("transaction_id").collect())
     assert ids == ["TX1", "TX2", "TX3"]
-    # The broadcast-free path gives the same answer.
-    assert uploads.append_new_tickets(spark, table, frame(spark, lines), broadcast_limit=0) == 0
+
+
+def test_append_beside_a_base_table_goes_on_after_a_stop(spark):
+    added = f"{work_dir(spark, 'test_append_stop')}/added"
+    base = spark.createDataFrame([("TX1", *[None] * 15)], TICKET_SCHEMA)
+    up = frame(spark, [line("f", k, transaction_id=f"TX{k}") for k in range(1, 7)])
+    whole = f"{work_dir(spark, 'test_append_whole')}/added"
+    assert uploads.append_new_tickets(spark, whole, up, base) == 5
+    # A write that stopped part-way has left some of the rows.
+    read_tickets(spark, whole).where("transaction_id <= 'TX3'").write.parquet(added)
+    assert uploads.append_new_tickets(spark, added, up, base) == 3
+    assert uploads.append_new_tickets(spark, added, up, base) == 0
+    assert sorted(r[0] for r in read_tickets(spark, added).select("transaction_id").collect()) == [
+        f"TX{k}" for k in range(2, 7)]
+
+
+@pytest.mark.parametrize("field", ["date_of_purchase", "time_of_purchase", "price", "date_of_journey", "arrival_time",
+                                   "actual_arrival_time"])
+def test_a_line_end_after_a_value_is_rejected(spark, field):
+    value = dict(zip([f.name for f in UPLOAD_SCHEMA.fields][2:], GOOD))[field]
+    up = frame(spark, [line("f", 1, **{field: value + "\n"}), line("f", 2)])
+    assert [(r.line_no, r.reason) for r in uploads.ticket_upload_rejects(up).collect()] == [(1, field)]
 
 
 def test_append_on_dataset(spark, data_root):
