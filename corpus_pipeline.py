@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, dataset folder) and returns a DataFrame, which
 ``run`` writes as Parquet and reads again for the next one. A lost executor
 therefore costs no more than the stage at work. Columns of the documents stay
-as they are, but ``n_chars`` follows the text.
+as they are, but ``n_chars`` follows the text. Rows that share a doc_id hold the
+same text, and stay or go together. A row without a doc_id stays.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str)
     """Documents that pass the quality rules and the isolation forest."""
     statistics = written_statistics(docs)
     model = fit_quality_model(statistics, read_table(spark, dataset_dir, "labels"))
-    return docs.join(judge_quality(statistics, model).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(judge_quality(statistics, model).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, dataset_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
     ship_package(spark)
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:

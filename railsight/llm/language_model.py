@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railsight.llm.batches import read_table, small_batches, texts
@@ -187,13 +187,14 @@ def score_texts(df: DataFrame, counts: DataFrame, shared: Broadcast, weights: np
 
         def scored() -> pa.RecordBatch:
             found = network.score(documents) / np.log(10)
-            ids, lengths, knowns, base, score, others = zip(*rows)
+            places, ids, lengths, knowns, base, score, others = zip(*rows)
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(knowns, pa.int64()), pa.array(base),
+                [pa.array(places, pa.int64()), pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(knowns, pa.int64()), pa.array(base),
                  pa.array(found + np.array(score)), pa.array(others, pa.list_(pa.binary()))],
-                ["doc_id", "n_tokens", "n_held", "base", "network", "others"])
+                ["row", "doc_id", "n_tokens", "n_held", "base", "network", "others"])
 
         held = 0
+        row = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, "text"):
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
                 places, symbols, others = known.read(text)
@@ -203,7 +204,8 @@ def score_texts(df: DataFrame, counts: DataFrame, shared: Broadcast, weights: np
                 if others:
                     last = TAIL_CLASSES - 1
                     score -= tail_size[[known.suffixes.get(w[-2:], last) for w in others]].sum()
-                rows.append((doc, len(symbols), len(places), base, score, others))
+                row += 1
+                rows.append((row, doc, len(symbols), len(places), base, score, others))
                 documents.append(symbols.astype(np.int32))
                 held += len(symbols)
             if held >= BUFFER_TOKENS:
@@ -214,16 +216,16 @@ def score_texts(df: DataFrame, counts: DataFrame, shared: Broadcast, weights: np
 
     path = work_dir(df.sparkSession, "text_scores")
     df.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, n_held bigint, base double, network double, others array<binary>"
+        run, "row bigint, doc_id bigint, n_tokens bigint, n_held bigint, base double, network double, others array<binary>"
     ).write.parquet(path)
     scored = df.sparkSession.read.parquet(path)
-    words = (scored.select("doc_id", F.explode("others").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("times"))
+    words = (scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
              .join(counts, "word", "left"))
-    rest = words.groupBy("doc_id").agg(
+    rest = words.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_joined"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("joined"))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rest, "doc_id", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_held") + zero("n_joined")).alias("n_known"),
         F.lit(shared.value.total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("joined")).alias("base_score"), (F.col("network") + zero("joined")).alias("score"))
@@ -231,13 +233,14 @@ def score_texts(df: DataFrame, counts: DataFrame, shared: Broadcast, weights: np
 
 def held_out():
     """Whether a document is kept from training: one in ten, by its id."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0, F.lit(True))
 
 
 def score_documents(df: DataFrame) -> DataFrame:
     """Learn from the documents that aren't held out, and score all of them.
 
-    A null or empty text is just its end. Each doc_id occurs once and isn't null.
+    A null or empty text is just its end. A row without a doc_id is scored but
+    not learned from, and counts as held out.
     """
     spark = df.sparkSession
     learned = df.where(~held_out())

@@ -55,17 +55,18 @@ def remove_repeated_lines(df: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
     Lines end at ``\\n`` and must be equal to the byte. Null texts stay null,
     texts of fewer than three lines that aren't blank stay as they are, and a
-    text of which every line is removed becomes empty. doc_id is unique and
-    never null. Other columns are kept, but for
-    any named ``runs``.
+    text of which every line is removed becomes empty. Rows that share a doc_id
+    hold the same text and count as one; a row without a doc_id stays as it is.
+    Other columns are kept.
     """
-    removed = repeated_lines(df.select("doc_id", "text"), window_lines)
-    names = [c for c in df.columns if c not in ("runs", "n_removed_lines")]
+    removed = repeated_lines(df.select("doc_id", "text"), window_lines).select(
+        "doc_id", F.col("runs").alias("__runs"), F.col("n_removed_lines").alias("__n_removed"))
+    names = [c for c in df.columns if c != "n_removed_lines"]
     left = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.exists(
-        "runs", lambda run: at.between(run["first"], run["last"])))
+        "__runs", lambda run: at.between(run["first"], run["last"])))
     return (df.select(*names).join(removed, "doc_id", "left")
-            .withColumn("text", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .select(*names, F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines")))
+            .withColumn("text", F.when(F.col("__runs").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .select(*names, F.coalesce("__n_removed", F.lit(0)).alias("n_removed_lines")))
 
 
 def deduplicated_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:

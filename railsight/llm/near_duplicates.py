@@ -171,23 +171,24 @@ def near_duplicate_groups(df: DataFrame, words: int = SHINGLE_WORDS, percent: in
     Documents are linked if the sets of their shingles (``words`` words in a
     row, A-Z in lower case) have a Jaccard similarity of ``percent`` or more.
     ``component_id`` is the smallest doc_id that links lead to, and only that
-    document is ``kept``. A null text or one without words has no links. Each
-    doc_id occurs once and isn't null.
+    document is ``kept``. A null text or one without words has no links, and
+    neither has a row without a doc_id, which is kept. Rows that share a doc_id
+    hold the same text.
     """
     spark = df.sparkSession
     path = work_dir(spark, "sketches")
     sketches(df, words).write.parquet(path)
     every = spark.read.parquet(path)
     least = F.struct("doc_id", "n_shingles", "retained")
-    equal = every.where("n_shingles > 0").groupBy("one", "two").agg(F.min(least).alias("own"))
+    equal = every.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(least).alias("own"))
     distinct = equal.select("own.*")
     clusters = candidate_clusters(distinct)
     found = connected_components(confirmed_links(df, clusters, words, percent))
     groups = (equal.select("one", "two", F.col("own.doc_id").alias("node")).join(found, "node", "left")
               .select("one", "two", F.coalesce("component", "node").alias("component")))
-    own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component")).otherwise(F.col("doc_id"))
     return (every.select("doc_id", "n_shingles", "one", "two").join(groups, ["one", "two"], "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"), (own == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
 def document_groups(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -132,12 +132,14 @@ def build_index(df: DataFrame, most: int, id_column: str = "vec_id", vector: str
 
     Rows with one vector are one node, which keeps the ``most`` smallest of
     their ids: a search for fewer than that needs no others. Shards hold
-    about SHARD_VECTORS nodes, of one dimension each.
+    about SHARD_VECTORS nodes, of one dimension each. Rows without an id are
+    left out, and repeated rows count once.
     """
     nodes = (valid_vectors(df.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")), "vector")
-             .withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+             .where("id is not null")
+             .withColumn("place", F.dense_rank().over(Window.partitionBy("vector").orderBy("id")))
              .where(F.col("place") <= most)
-             .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+             .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
     count = valid_vectors(df, vector).count()
     shards = max(1, round(count / SHARD_VECTORS))
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")) \
@@ -164,13 +166,13 @@ def nearest(queries: DataFrame, index: DataFrame, most: int, id_column: str = "v
 
     The score is the Euclidean distance in double precision; ties go to the
     smaller id. Queries meet every shard in blocks, and shards' results are
-    merged. Queries without a valid vector have no rows.
+    merged. Queries without an id or a valid vector have no rows.
     """
-    asked = valid_vectors(queries.select(F.col(id_column).alias("query_id"), F.col(vector).alias("query")), "query")
+    asked = valid_vectors(queries.select(F.col(id_column).alias("query_id"), F.col(vector).alias("query")), "query").where("query_id is not null")
     blocks = max(1, round(asked.count() / QUERY_BLOCK))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
     asked = (asked.groupBy(block.alias("block"), F.size("query").alias("dimension"))
-             .agg(F.collect_list(F.struct("query_id", "query")).alias("queries")))
+             .agg(F.collect_set(F.struct("query_id", "query")).alias("queries")))
 
     def search(table: pa.Table) -> pa.Table:
         out = []

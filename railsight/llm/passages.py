@@ -134,9 +134,11 @@ def repeated_spans(df: DataFrame) -> DataFrame:
 
     A span is covered by strings of PASSAGE_BYTES bytes that also start
     elsewhere, in the same document or another. Strings never cross
-    documents. Each doc_id occurs once and isn't null.
+    documents. Rows that share a doc_id hold the same text; a row without a
+    doc_id is left out.
     """
     spark = df.sparkSession
+    df = df.where("doc_id is not null")
     path = work_dir(spark, "passages")
     contexts(df).write.parquet(f"{path}/contexts")
     every = spark.read.parquet(f"{path}/contexts")
@@ -194,9 +196,8 @@ def remove_passages_from_text(df: DataFrame) -> DataFrame:
 
     A character stays whole if a span covers just some of its bytes. Texts
     without repeated passages, null ones too, stay as they are. Other columns
-    are kept, but for one named ``spans``.
+    are kept.
     """
-    names = [c for c in df.columns if c != "spans"]
     data = F.col("text").cast("binary")
 
     def inner_bytes(at: Column, step: int) -> Column:
@@ -206,11 +207,12 @@ def remove_passages_from_text(df: DataFrame) -> DataFrame:
             count = F.when(F.hex(F.substring(data, at + k * step + 1, 1)).between("80", "BF"), count + 1).otherwise(0)
         return count
 
-    whole = F.transform("spans", lambda s: F.struct((s["start"] + inner_bytes(s["start"], 1)).alias("start"),
+    whole = F.transform("__spans", lambda s: F.struct((s["start"] + inner_bytes(s["start"], 1)).alias("start"),
                                                     (s["end"] - inner_bytes(s["end"], -1)).alias("end")))
     left = _without_spans(data, whole).cast("string")
-    return df.select(*names).join(repeated_spans(df), "doc_id", "left").select(
-        *(F.when(F.col("spans").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in names))
+    spans = repeated_spans(df).withColumnRenamed("spans", "__spans")
+    return df.join(spans, "doc_id", "left").select(
+        *(F.when(F.col("__spans").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in df.columns))
 
 
 def document_passages(spark: SparkSession, dataset_dir: str) -> DataFrame:
