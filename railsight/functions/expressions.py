@@ -58,13 +58,16 @@ def month_label(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def delay_minutes(actual_sec: Column | str, scheduled_sec: Column | str) -> Column:
+def delay_minutes(actual_sec: Column | str, scheduled_sec: Column | str, wrap_midnight: bool = False) -> Column:
     """Signed whole minutes from scheduled to actual arrival, truncated toward zero.
 
-    An arrival after midnight yields a large negative value; it is kept, since
-    the time texts carry no date.
+    An arrival after midnight yields a large negative value, since the time
+    texts carry no date. With ``wrap_midnight`` an arrival that seems more
+    than twelve hours early counts as one on the next day.
     """
     diff = _col(actual_sec) - _col(scheduled_sec)
+    if wrap_midnight:
+        diff = F.when(diff < -43200, diff + 86400).otherwise(diff)
     return ((diff - diff % 60) / 60).cast("int")
 
 

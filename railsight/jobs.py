@@ -1,7 +1,7 @@
 """Entry points over a dataset folder.
 
 A dataset folder holds one Parquet table per name: ``rail_tickets``,
-``journey_updates`` and ``ticket_uploads``. Each function here reads the
+``journey_updates``, ``ticket_uploads`` and ``stations``. Each function here reads the
 tables it needs with their explicit schema and returns the result of one
 analysis as a lazy DataFrame.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from railsight.plans import demand, pricing, profile, punctuality, quality, scan
+from railsight.plans import cleaning, demand, disruption, fares, pricing, profile, punctuality, quality, scan
 from railsight.session import work_dir
-from railsight.sources import TICKET_SCHEMA, read_journey_updates, read_ticket_uploads, read_tickets
+from railsight.sources import TICKET_SCHEMA, read_journey_updates, read_stations, read_ticket_uploads, read_tickets
 
 # Typed tickets of the upload load, with the export line each was taken from.
 UPLOAD_LOAD_SCHEMA = T.StructType(
@@ -292,6 +292,37 @@ def ticket_upload_load(spark, dataset_dir):
     return spark.read.schema(UPLOAD_LOAD_SCHEMA).parquet(f"{out}/tickets")
 
 
+def clean_ticket_table(spark, dataset_dir):
+    """Write the clean ticket table, and beside it the station texts that no listed station matches."""
+    raw, stations = tickets(spark, dataset_dir), read_stations(spark, table_path(dataset_dir, "stations"))
+    out = work_dir(spark, "clean_ticket_table")
+    clean = cleaning.clean_tickets(raw, stations)
+    clean.write.parquet(f"{out}/tickets")
+    cleaning.unlisted_stations(raw, stations).write.parquet(f"{out}/unlisted_stations")
+    return spark.read.schema(clean.schema).parquet(f"{out}/tickets")
+
+
+def journey_status_history(spark, dataset_dir):
+    """Write every version of each ticket's journey outcome, and read the table back."""
+    from railsight.plans import updates as upd
+    out = work_dir(spark, "journey_status_history")
+    history = upd.journey_status_history(tickets(spark, dataset_dir), journey_updates(spark, dataset_dir))
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def disruption_episodes(spark, dataset_dir):
+    return disruption.disruption_episodes(tickets(spark, dataset_dir))
+
+
+def punctuality_cube(spark, dataset_dir):
+    return disruption.punctuality_cube(tickets(spark, dataset_dir))
+
+
+def fare_outliers(spark, dataset_dir):
+    return fares.fare_outliers(tickets(spark, dataset_dir))
+
+
 def ticket_incremental_append(spark, dataset_dir):
     """The ticket table with uploaded tickets it does not hold yet; these go to a folder of their own."""
     from railsight.plans import uploads as up

@@ -17,9 +17,9 @@ def delay_of(tickets: DataFrame) -> Column:
     return delay_minutes(time_seconds(tickets["actual_arrival_time"]), time_seconds(tickets["arrival_time"]))
 
 
-def delay_col() -> Column:
-    """Minutes late as an unbound column expression."""
-    return delay_minutes(time_seconds("actual_arrival_time"), time_seconds("arrival_time"))
+def delay_col(wrap_midnight: bool = False) -> Column:
+    """Minutes late as an unbound column expression; see ``delay_minutes`` for arrivals past midnight."""
+    return delay_minutes(time_seconds("actual_arrival_time"), time_seconds("arrival_time"), wrap_midnight)
 
 
 def is_status(label: str) -> Column:

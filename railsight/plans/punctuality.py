@@ -24,8 +24,8 @@ from railsight.plans import sqltext as sq
 from railsight.plans.base import CANCELLED, DELAYED, ON_TIME, count_status, delay_col, delayed_only
 
 
-def _delay_aggs(prefix: str = "_d"):
-    d = delay_col()
+def _delay_aggs(prefix: str = "_d", wrap_midnight: bool = False):
+    d = delay_col(wrap_midnight)
     return [F.sum(d).alias(f"{prefix}s"), F.count(d).alias(f"{prefix}n")]
 
 
@@ -33,9 +33,9 @@ def _delay_mean(prefix: str = "_d") -> F.Column:
     return mean_rounded(f"{prefix}s", f"{prefix}n")
 
 
-def top_delay_stations(tickets: DataFrame, k: int = 5) -> DataFrame:
+def top_delay_stations(tickets: DataFrame, k: int = 5, wrap_midnight: bool = False) -> DataFrame:
     """The k departure stations with the highest mean delay among delayed journeys."""
-    stations = delayed_only(tickets).groupBy("departure_station").agg(*_delay_aggs())
+    stations = delayed_only(tickets).groupBy("departure_station").agg(*_delay_aggs(wrap_midnight=wrap_midnight))
     means = stations.select("departure_station", _delay_mean().alias("avg_time_diff"))
     order = [sort_key("avg_time_diff", True), sort_key("departure_station")]
     return top_k(means, k, order, "avg_time_diff_ranked")
@@ -55,9 +55,9 @@ def delay_rate_by_journey_month(tickets: DataFrame) -> DataFrame:
     return groups.withColumn("prc_ratio", pct_text("delayed_journey", "journey_count"))
 
 
-def delay_by_reason(tickets: DataFrame) -> DataFrame:
+def delay_by_reason(tickets: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Mean delay per stated reason among delayed journeys; a null reason is a group."""
-    groups = delayed_only(tickets).groupBy("reason_for_delay").agg(*_delay_aggs())
+    groups = delayed_only(tickets).groupBy("reason_for_delay").agg(*_delay_aggs(wrap_midnight=wrap_midnight))
     return groups.select("reason_for_delay", _delay_mean().alias("avg_time_diff"))
 
 
@@ -84,9 +84,9 @@ def overall_delay_rate(tickets: DataFrame) -> DataFrame:
     return agg.withColumn("prc_ratio", pct_text("delayed_journey", "journey_count"))
 
 
-def overall_avg_delay(tickets: DataFrame) -> DataFrame:
+def overall_avg_delay(tickets: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Mean delay over all delayed journeys; one row even for an empty table."""
-    agg = delayed_only(tickets).agg(*_delay_aggs())
+    agg = delayed_only(tickets).agg(*_delay_aggs(wrap_midnight=wrap_midnight))
     return agg.select(_delay_mean().alias("avg_time_diff"))
 
 

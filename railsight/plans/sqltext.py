@@ -26,6 +26,13 @@ def delay() -> str:
     return f"(CAST(sign({diff}) AS BIGINT) * (abs({diff}) // 60))"
 
 
+def wrapped_delay() -> str:
+    """Whole minutes late; an arrival that seems over twelve hours early is one on the next day."""
+    diff = f"({secs('actual_arrival_time')} - {secs('arrival_time')})"
+    diff = f"({diff} + CASE WHEN {diff} < -43200 THEN 86400 ELSE 0 END)"
+    return f"(CAST(sign({diff}) AS BIGINT) * (abs({diff}) // 60))"
+
+
 def rr(n: str, d: str, scale: int = 2, dtype: str = "DECIMAL(18,2)") -> str:
     """``n / d`` rounded half away from zero to ``scale`` decimals; NULL when d is 0 or NULL."""
     f = 10 ** scale

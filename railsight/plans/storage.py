@@ -19,11 +19,12 @@ def write_partitioned_by_month(tickets: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the months present in the
     input; other months stay as they were, and writing the same input twice
     leaves one copy. A null purchase date goes to the default (null)
-    partition. No shuffle is added: each task writes its own rows, sorted
-    locally by month so it keeps one open file at a time.
+    partition. Rows are rebalanced by month first: a large month is split into
+    files of even size and a small one has a single file, however many tasks
+    read the input.
     """
     out = tickets.withColumn(PARTITION_COLUMN, month_label("date_of_purchase"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", F.col(PARTITION_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN).parquet(path))
 
 

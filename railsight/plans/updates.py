@@ -1,14 +1,14 @@
 """Journey outcome corrections: pick the latest update per ticket and merge it.
 
 The latest update of a ticket is the greatest (updated_at, update_id); it is
-found with a ``max`` over a struct, a hash aggregate with partial
-aggregation. Exact repeated updates carry the same struct and so change
+found with a ``max`` over a struct, which is aggregated partly before the
+shuffle. Exact repeated updates carry the same struct and so change
 nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railsight.sources import TICKET_COLUMNS
@@ -69,7 +69,46 @@ def write_merged_tickets(tickets: DataFrame, updates: DataFrame, table_path: str
     orphan_updates(tickets, updates).write.mode("overwrite").parquet(orphans_path)
 
 
+def journey_status_history(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of a ticket's journey outcome, with the time from and to which it held.
+
+    Version 1 is the ticket's own outcome. Updates follow by time; of those
+    with one time the greatest id counts, and one that changes nothing makes
+    no version. Updates of unknown tickets are left out.
+    """
+    outcome = F.struct(*OUTCOME_FIELDS).alias("outcome")
+    own = tickets.select("transaction_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), outcome,
+                         F.lit(True).alias("own")).distinct()
+    later = updates.groupBy("transaction_id", "updated_at").agg(
+        F.max(F.struct("update_id", *OUTCOME_FIELDS)).alias("u")).select(
+        "transaction_id", F.col("updated_at").alias("valid_from"),
+        F.struct(*(F.col(f"u.{c}") for c in OUTCOME_FIELDS)).alias("outcome"), F.lit(False).alias("own"))
+    ticket = Window.partitionBy("transaction_id")
+    in_time = ticket.orderBy(F.desc("own"), "valid_from")
+    changed = (own.union(later)
+               .withColumns({"known": F.max("own").over(ticket), "before": F.lag("outcome").over(in_time)})
+               .where("known and (own or not outcome <=> before)"))
+    return changed.select(
+        "transaction_id", F.row_number().over(in_time).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"), "outcome.*")
+
+
 # Reference statements (DuckDB).
+JOURNEY_STATUS_HISTORY_SQL = """
+WITH u AS (SELECT * FROM journey_updates u WHERE transaction_id IN (SELECT transaction_id FROM rail_tickets)
+           QUALIFY row_number() OVER (PARTITION BY transaction_id, updated_at ORDER BY update_id DESC) = 1),
+a AS (SELECT DISTINCT transaction_id, 0 AS k, NULL::TIMESTAMP AS valid_from, journey_status, actual_arrival_time, reason_for_delay
+      FROM rail_tickets
+      UNION ALL SELECT transaction_id, 1, updated_at, journey_status, actual_arrival_time, reason_for_delay FROM u),
+b AS (SELECT *, lag(journey_status) OVER w AS s, lag(actual_arrival_time) OVER w AS t, lag(reason_for_delay) OVER w AS r
+      FROM a WINDOW w AS (PARTITION BY transaction_id ORDER BY k, valid_from)),
+c AS (SELECT * FROM b WHERE k = 0 OR s IS DISTINCT FROM journey_status OR t IS DISTINCT FROM actual_arrival_time
+        OR r IS DISTINCT FROM reason_for_delay)
+SELECT transaction_id, row_number() OVER w AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+  journey_status, actual_arrival_time, reason_for_delay
+FROM c WINDOW w AS (PARTITION BY transaction_id ORDER BY k, valid_from)
+"""
+
 _LATEST_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC, update_id DESC) AS k

@@ -1,4 +1,4 @@
-"""Readers for the three raw tables, always with an explicit schema."""
+"""Readers for the raw tables, always with an explicit schema."""
 
 from railsight.sources.tables import (
     TICKET_COLUMNS,
@@ -7,6 +7,7 @@ from railsight.sources.tables import (
     UPLOAD_FIELDS,
     UPLOAD_SCHEMA,
     read_journey_updates,
+    read_stations,
     read_ticket_uploads,
     read_tickets,
     stream_path,
@@ -19,6 +20,7 @@ __all__ = [
     "UPLOAD_FIELDS",
     "UPLOAD_SCHEMA",
     "read_journey_updates",
+    "read_stations",
     "read_ticket_uploads",
     "read_tickets",
     "stream_path",

@@ -40,6 +40,8 @@ UPDATE_SCHEMA = T.StructType([
     T.StructField("reason_for_delay", T.StringType()),
 ])
 
+STATION_SCHEMA = T.StructType([T.StructField("station_name", T.StringType()), T.StructField("region", T.StringType())])
+
 # The fifteen ticket fields of an export line, in file order, all as text.
 UPLOAD_FIELDS = TICKET_COLUMNS[:-1]
 
@@ -59,6 +61,11 @@ def read_journey_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(path)
 
 
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """The station list: official names and their regions."""
+    return spark.read.schema(STATION_SCHEMA).parquet(path)
+
+
 def read_ticket_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Lines of ticket export files, every ticket field as untyped text."""
     return spark.read.schema(UPLOAD_SCHEMA).parquet(path)

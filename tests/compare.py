@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["rail_tickets", "journey_updates", "ticket_uploads"]
+TABLES = ["rail_tickets", "journey_updates", "ticket_uploads", "stations"]
 
 
 def duck_rows(dataset_dir: str, sql: str):

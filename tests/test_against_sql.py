@@ -8,7 +8,10 @@ import pytest
 
 from railsight import jobs
 from railsight.plans import (
+    cleaning,
     demand,
+    disruption,
+    fares,
     network,
     pricing,
     profile,
@@ -23,7 +26,7 @@ from railsight.plans import (
 from railsight.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 
-MODULES = [demand, network, pricing, profile, punctuality, quality, relational, scan, storage, updates, uploads,
+MODULES = [cleaning, demand, disruption, fares, network, pricing, profile, punctuality, quality, relational, scan, storage, updates, uploads,
            stream_jobs]
 ORDERED = {"price_by_time_of_day", "punctuality_by_day_type", "delay_by_weekday", "monthly_revenue_change"}
 
