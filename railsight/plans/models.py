@@ -18,6 +18,9 @@ from railsight.plans.base import DELAYED, is_status
 CATEGORICAL = ["departure_station", "arrival_destination", "ticket_class", "ticket_type", "purchase_type",
                "journey_weekday", "day_type"]
 
+# Tickets that the delay model is fitted on, at most; more of them no longer change its few hundred weights.
+TRAINING_ROWS = 1_000_000
+
 # L2 strengths tried when choosing the regularisation on validation rows.
 REG_GRID = (0.01, 0.03, 0.1, 0.3)
 
@@ -97,17 +100,19 @@ def score_delay_risk(model, features: DataFrame) -> DataFrame:
 
 
 def delay_risk_model(tickets: DataFrame, test_share: float = 0.2, seed: int = 7,
-                     grid: Sequence[float] = REG_GRID) -> DataFrame:
+                     grid: Sequence[float] = REG_GRID, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Train on most tickets, then score every ticket and mark the held-out ones.
 
     The split is a hash of the transaction id, so copies of a ticket fall on
     the same side and the held-out rows stay unseen by the fit and by the
-    choice of regularisation. The training features are kept in executor
-    memory and disk while the candidate models and the final one are fitted,
-    so the table is scanned once for all of them.
+    choice of regularisation. About ``training_rows`` of the others are fitted
+    on, a hash share of the transaction ids. They are kept in executor memory
+    and disk while the candidate models and the final one are fitted.
     """
     features = delay_features(tickets).withColumn("held_out", _hash_share(seed) < test_share)
-    train = features.filter(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
+    draws = 1 << 40
+    drawn = F.pmod(F.xxhash64("transaction_id", F.lit(seed + 1)), F.lit(draws)) < draws * training_rows // max(1, tickets.count())
+    train = features.filter(~F.col("held_out") & drawn).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_delay_model(train, choose_reg_param(train, grid))
     finally:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railsight.plans import demand, pricing, profile, punctuality, quality
+from railsight.plans import demand, disruption, fares, models, network, pricing, profile, punctuality, quality
 
 # The analyses of the batch report, by output folder name.
 REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -58,47 +58,42 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "time_text_quality": quality.time_text_quality,
     "status_consistency_check": quality.status_consistency_check,
     "late_load_report": quality.late_load_report,
+    "label_variant_report": quality.label_variant_report,
+    "duplicate_ticket_report": quality.duplicate_ticket_report,
+    "approx_price_quantiles": pricing.approx_price_quantiles,
+    "approx_delay_quantiles_by_station": punctuality.approx_delay_quantiles_by_station,
+    "approx_distinct_routes": demand.approx_distinct_routes,
+    "approx_top_routes": demand.approx_top_routes,
+    "reachable_stations": lambda tickets: network.reachable_stations(tickets.sparkSession, tickets),
+    "delay_risk_model": models.delay_risk_model,
+    "monthly_demand_forecast": models.monthly_demand_forecast,
+    "disruption_episodes": disruption.disruption_episodes,
+    "punctuality_cube": disruption.punctuality_cube,
+    "fare_outliers": fares.fare_outliers,
 }
 
 
 def write_analysis_report(spark: SparkSession, tickets: DataFrame, out_dir: str,
                           analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                          concurrency: int = 8, cache_input: bool = True) -> DataFrame:
+                          concurrency: int = 8) -> DataFrame:
     """Write each analysis to ``out_dir/<name>`` and return (analysis, path, row_count).
 
-    The ticket table is scanned once: the rows are kept in executor memory
-    and disk for the duration of the batch, so every analysis aggregates the
-    cached columns instead of re-reading the files. A lost cache block is
-    recomputed from the scan. Each output is replaced whole, so a rerun
-    yields the same folders. Up to ``concurrency`` analyses are submitted at
-    once, so the small final stages of one analysis overlap the scans of the
-    next instead of leaving executors idle.
-
-    With ``cache_input=False`` nothing is persisted and each analysis reads
-    only its own columns from the files, with its filters pushed into the
-    scan. That reads more in total but needs no executor storage for a copy
-    of the table, for inputs larger than the cluster's local disks.
+    Each analysis reads only its own columns, with its filters pushed into
+    the scan, so no copy of the ticket table is kept. Each output is replaced
+    whole, so a rerun yields the same folders. Up to ``concurrency`` analyses
+    are submitted at once, so the small final stages of one overlap the scans
+    of the next instead of leaving executors idle.
     """
     chosen = analyses or REPORT_ANALYSES
-    base = tickets.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else tickets
     root = out_dir.rstrip("/")
-    if cache_input:
-        base.count()
 
     def write(item):
         name, fn = item
-        fn(base).write.mode("overwrite").parquet(f"{root}/{name}")
+        fn(tickets).write.mode("overwrite").parquet(f"{root}/{name}")
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            list(pool.map(write, chosen.items()))
-    finally:
-        if cache_input:
-            base.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        list(pool.map(write, chosen.items()))
     parts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("analysis"), F.lit(f"{root}/{name}").alias("path"), "row_count")
              for name in chosen]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    return summary
+    return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from railsight.plans import demand, pricing, profile, punctuality, quality, relational
+from railsight.plans import demand, fares, pricing, profile, punctuality, quality, relational
 from tests.fixtures import edge_tickets, empty_tickets
 
 
@@ -176,3 +176,19 @@ def test_a_line_end_makes_a_time_unreadable(t):
     assert [r.purchase_hour for r in demand.hourly_purchase_profile(late).collect()] == [None]
     found = {r[0]: r.invalid_count for r in quality.time_text_quality(late).collect()}
     assert found["time_of_purchase"] == 10
+
+
+def test_arrivals_past_midnight_on_request(t):
+    # Delays of 30, 0, 20 (past midnight), 30, 45 and 10 minutes.
+    assert rows(punctuality.overall_avg_delay(t, wrap_midnight=True)) == [(D("22.50"),)]
+    assert ("C", D("20.00")) in {r[:2] for r in rows(punctuality.top_delay_stations(t, wrap_midnight=True).select(
+        "departure_station", "avg_time_diff"))}
+
+
+def test_fare_outliers(t):
+    cheap = t.filter("departure_station = 'C'").drop("transaction_id", "price")
+    fares_ = [("a", 2), ("b", 2), ("c", 3), ("d", 3), ("e", 20), ("f", 21), ("f", 21)]  # lower median of six: 3
+    priced = cheap.join(t.sparkSession.createDataFrame(fares_, "transaction_id string, price int"))
+    assert rows(fares.fare_outliers(priced).select("transaction_id")) == []
+    found = fares.fare_outliers(priced, times_usual=6).select("transaction_id", "usual_price", "group_size")
+    assert as_set(found) == {("e", 3, 6), ("f", 3, 6)}

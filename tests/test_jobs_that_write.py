@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import os
 
 from pyspark.sql import functions as F
@@ -72,16 +73,27 @@ def test_partitioned_write_replaces_only_present_months(spark):
                              "month_of_purchase=2024-03", "month_of_purchase=2024-04"]
 
 
+def ticket_analyses() -> set[str]:
+    """Every job of the library that reads tickets alone and neither writes a table nor just selects rows."""
+    source = {name: inspect.getsource(fn) for name, fn in vars(jobs).items() if inspect.isfunction(fn)}
+    modules = ("profile.", "pricing.", "punctuality.", "demand.", "quality.", "disruption.", "fares.", "models.", "network.")
+    return {name for name, text in source.items() if fn_of_jobs(name) and any(f"return {m}{name}(" in text for m in modules)}
+
+
+def fn_of_jobs(name: str) -> bool:
+    return getattr(jobs, name).__module__ == jobs.__name__
+
+
 def test_report_writes_every_analysis(spark):
     out = work_dir(spark, "test_report")
     summary = report.write_analysis_report(spark, edge_tickets(spark), out)
     got = {r["analysis"]: r["row_count"] for r in summary.collect()}
-    assert set(got) == set(report.REPORT_ANALYSES)
+    assert set(got) == ticket_analyses()
     assert got["row_count"] == 1 and got["price_by_time_of_day"] == 4
-    # A rerun without the cached copy replaces every output with the same rows.
+    # A rerun replaces every output with the same rows.
     first = {name: sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr)
              for name in ("monthly_revenue_change", "route_delay_trend", "late_load_report")}
-    again = report.write_analysis_report(spark, edge_tickets(spark), out, cache_input=False)
+    again = report.write_analysis_report(spark, edge_tickets(spark), out)
     assert {r["analysis"]: r["row_count"] for r in again.collect()} == got
     assert all(sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr) == rows
                for name, rows in first.items())
