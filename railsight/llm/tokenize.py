@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from railsight.llm.batches import read_table, small_batches, texts, tokenizer_path
@@ -44,14 +45,16 @@ def decode_tokens(df: DataFrame, definition: str, column: str = "tokens", into:
     kept = df.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = token_spellings(definition).__getitem__
+        own = token_spellings(definition)
+        spelled = pa.array([own.get(k) for k in range(max(own) + 1)], pa.string())
         for batch in batches:
             for start in range(0, batch.num_rows, DECODED_ROWS):
                 part = batch.slice(start, DECODED_ROWS)
-                decoded = [" ".join(map(spelled, ids.values.to_numpy().tolist())) if ids.is_valid else ""
-                           for ids in part.column(column)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())],
-                                                 [*part.schema.names, into])
+                ids = part.column(column)
+                lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                ends = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+                decoded = pc.binary_join(pa.ListArray.from_arrays(ends, spelled.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, into])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(into, T.StringType())]))
 
