@@ -13,6 +13,10 @@ import numpy as np
 
 LANES = 256
 WINDOW = 24
+#: Lanes side by side in training, at most; fewer if they would make less than so many steps.
+TRAINED_LANES, LEAST_STEPS = 256, 100
+#: Rows whose probabilities are computed at once, so that they stay in the processor's cache.
+ROWS = 1024
 
 
 def lanes(documents: list[np.ndarray], width: int = LANES) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +41,29 @@ def lanes(documents: list[np.ndarray], width: int = LANES) -> tuple[np.ndarray,
     return tokens, owner
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def even_lanes(documents: list[np.ndarray], width: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """As ``lanes``, but in random order and with documents cut where a lane is full, so that all lanes run to the end."""
+    order = np.random.default_rng(seed).permutation(len(documents))
+    tokens = np.concatenate([documents[k] for k in order]).astype(np.int32)
+    owner = np.repeat(order, [len(documents[k]) for k in order]).astype(np.int32)
+    steps = -(-len(tokens) // width)
+    filled = lambda x: np.pad(x, (0, steps * width - len(x)), constant_values=-1).reshape(width, steps).T
+    return filled(tokens), filled(owner)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _exp(x: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
+    """Overwrites ``x`` with its exponentials and returns their sums by row, and the logarithms of the sums.
+
+    Rows are shifted first if ``bound``, which no value exceeds, could overflow;
+    the logarithms are those without the shift.
+    """
+    shift = np.float32(0)
+    if bound > 60:
+        shift = x.max(axis=1, keepdims=True)
+        x -= shift
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    return total, np.log(total) + shift
 
 
 class RecurrentModel:
@@ -86,96 +106,148 @@ class RecurrentModel:
             part = np.s_[at:at + WINDOW, :running]
             yield part, np.maximum(np.where(fresh[part], 0, before[part]), 0), tokens[part], fresh[part]
 
-    def _forward(self, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray, keep: list | None = None) -> np.ndarray:
+    def _forward(self, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """States after each step, (steps, hidden, lanes); ``state`` is that before the first."""
         h = self.hidden
-        given, own = self.weights["input"], self.weights["state"]
-        states = np.empty((*inputs.shape, h), np.float32)
+        x = np.ascontiguousarray(self.weights["input"][inputs].transpose(0, 2, 1))
+        own = np.ascontiguousarray(self.weights["state"].T)
+        states = np.empty((len(inputs), h, inputs.shape[1]), np.float32)
+        before, candidate = (np.empty_like(states), np.empty_like(states)) if keep is not None else (None, None)
+        begins = fresh.any(axis=1)
         for t in range(len(inputs)):
-            state = np.where(fresh[t][:, None], np.float32(0), state)
-            x, a = given[inputs[t]], state @ own
-            gates = _sigmoid(x[:, :2 * h] + a[:, :2 * h])
-            new = np.tanh(x[:, 2 * h:] + gates[:, h:] * a[:, 2 * h:])
-            after = new + gates[:, :h] * (state - new)
+            if begins[t]:
+                state = np.where(fresh[t], np.float32(0), state)
+            a = own @ state
+            gates, new = x[t, :2 * h], x[t, 2 * h:]
+            gates += a[:2 * h]
+            gates *= 0.5  # the logistic function by way of tanh
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
             if keep is not None:
-                keep.append((state, a[:, 2 * h:], gates, new))
-            states[t] = state = after
+                before[t], candidate[t] = state, a[2 * h:]
+            new += gates[h:] * a[2 * h:]
+            np.tanh(new, out=new)
+            np.subtract(state, new, out=states[t])
+            states[t] *= gates[:h]
+            states[t] += new
+            state = states[t]
+        if keep is not None:
+            keep.update(before=before, candidate=candidate, z=x[:, :h], r=x[:, h:2 * h], new=x[:, 2 * h:])
         return states
 
     def _outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None):
         """Natural log probabilities of the targets and, if asked for, the gradient of their negative sum by state."""
         w = self.weights
+        order = np.argsort(targets, kind="stable")  # by class too
+        states, targets = states[order], targets[order]
         classes = self._class_of(targets)
-        rows = np.arange(len(targets))
-        log_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        found = log_class[rows, classes]
+        found = np.empty(len(targets), np.float32)
         back = None
         if gradient is not None:
-            wrong = np.exp(log_class)
-            wrong[rows, classes] -= 1
-            gradient["class"], gradient["class_bias"] = states.T @ wrong, wrong.sum(axis=0)
-            gradient["word"], gradient["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            back = wrong @ w["class"].T
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.classes + 1))
-        for k in range(self.classes):
-            own = order[bounds[k]:bounds[k + 1]]
-            if len(own):
-                word = targets[own] - k * self.size
-                log_word = _log_softmax(states[own] @ w["word"][k] + w["word_bias"][k])
-                found[own] += log_word[np.arange(len(own)), word]
-                if gradient is not None:
-                    wrong = np.exp(log_word)
-                    wrong[np.arange(len(own)), word] -= 1
-                    gradient["word"][k], gradient["word_bias"][k] = states[own].T @ wrong, wrong.sum(axis=0)
-                    back[own] += wrong @ w["word"][k].T
-        return found, back
+            back = np.empty_like(states)
+            gradient.update({k: np.zeros_like(w[k]) for k in ("class", "class_bias", "word", "word_bias")})
+        bound = float((np.abs(w["class"]).sum(axis=0) + w["class_bias"]).max())
+        for at in range(0, len(targets), ROWS):
+            part = slice(at, at + ROWS)
+            own, rows = classes[part], np.arange(len(classes[part]))
+            x = states[part] @ w["class"]
+            x += w["class_bias"]
+            target = x[rows, own]
+            total, log_total = _exp(x, bound)
+            found[part] = target - log_total[:, 0]
+            if gradient is not None:
+                x /= total
+                x[rows, own] -= 1
+                gradient["class"] += states[part].T @ x
+                gradient["class_bias"] += x.sum(axis=0)
+                back[part] = x @ w["class"].T
+        bound = float((np.abs(w["word"]).sum(axis=1) + w["word_bias"]).max())
+        bounds = np.searchsorted(classes, np.arange(self.classes + 1))
+        for k in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[k], bounds[k + 1])
+            own, rows = targets[part] - k * self.size, np.arange(bounds[k + 1] - bounds[k])
+            x = states[part] @ w["word"][k]
+            x += w["word_bias"][k]
+            target = x[rows, own]
+            total, log_total = _exp(x, bound)
+            found[part] += target - log_total[:, 0]
+            if gradient is not None:
+                x /= total
+                x[rows, own] -= 1
+                gradient["word"][k], gradient["word_bias"][k] = states[part].T @ x, x.sum(axis=0)
+                back[part] += x @ w["word"][k].T
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return found[place], None if back is None else back[place]
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """Each document's natural log probability; the state is carried from window to window."""
         tokens, owner = lanes(documents)
         total = np.zeros(len(documents))
-        state = np.zeros((tokens.shape[1], self.hidden), np.float32)
+        state = np.zeros((self.hidden, tokens.shape[1]), np.float32)
         for part, inputs, targets, fresh in self._windows(tokens, owner):
-            states = self._forward(state[:inputs.shape[1]], inputs, fresh)
+            states = self._forward(state[:, :inputs.shape[1]], inputs, fresh)
             state = states[-1]
             real = targets >= 0
-            found, _ = self._outputs(states[real], targets[real])
+            found, _ = self._outputs(states.transpose(0, 2, 1)[real], targets[real])
             total += np.bincount(owner[part][real], found, minlength=len(documents))
         return total
 
-    def train(self, documents: list[np.ndarray], rate: float = 0.01, width: int = 64) -> None:
-        """One pass of Adam steps, with gradients truncated at each window's start."""
+    def train(self, documents: list[np.ndarray], rate: float = 0.02) -> None:
+        """One pass of Adam steps, with gradients truncated at each window's start.
+
+        Of the inputs' weights, a step changes those of the symbols it has read.
+        """
         h = self.hidden
-        tokens, owner = lanes(documents, width)
-        state = np.zeros((tokens.shape[1], h), np.float32)
+        width = sum(map(len, documents)) // (WINDOW * LEAST_STEPS)
+        tokens, owner = even_lanes(documents, min(max(width, 16), TRAINED_LANES))
+        state = np.zeros((h, tokens.shape[1]), np.float32)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
         for step, (_, inputs, targets, fresh) in enumerate(self._windows(tokens, owner), 1):
-            kept: list = []
-            states = self._forward(state[:inputs.shape[1]], inputs, fresh, kept)
+            kept: dict = {}
+            states = self._forward(state[:, :inputs.shape[1]], inputs, fresh, kept)
             state = states[-1]
             real = targets >= 0
             gradient: dict = {}
-            back = np.zeros_like(states)
-            back[real] = self._outputs(states[real], targets[real], gradient)[1]
-            gradient["input"], gradient["state"] = np.zeros_like(self.weights["input"]), np.zeros_like(self.weights["state"])
+            back = np.zeros((*inputs.shape, h), np.float32)
+            back[real] = self._outputs(states.transpose(0, 2, 1)[real], targets[real], gradient)[1]
+            back = np.ascontiguousarray(back.transpose(0, 2, 1))
+            before, candidate, z, r, new = (kept[k] for k in ("before", "candidate", "z", "r", "new"))
+            to_new = (1 - z) * (1 - new * new)
+            to_r = candidate * r * (1 - r)
+            to_z = (before - new) * z * (1 - z)
             carried = np.zeros_like(state)
-            given = np.empty((*inputs.shape, 3 * h), np.float32)
+            own = self.weights["state"]
+            by_own = np.empty((len(inputs), 3 * h, inputs.shape[1]), np.float32)
+            by_new = np.empty_like(back)
             for t in range(len(inputs) - 1, -1, -1):
-                before, own, gates, new = kept[t]
-                z, r = gates[:, :h], gates[:, h:]
-                by_state = back[t] + carried
-                by_new = by_state * (1 - z) * (1 - new * new)
-                by_r = by_new * own * r * (1 - r)
-                by_z = by_state * (before - new) * z * (1 - z)
-                given[t] = np.hstack([by_z, by_r, by_new])
-                by_own = np.hstack([by_z, by_r, by_new * r])
-                gradient["state"] += before.T @ by_own
-                carried = np.where(fresh[t][:, None], 0, by_state * z + by_own @ self.weights["state"].T)
-            np.add.at(gradient["input"], inputs.ravel(), given.reshape(-1, 3 * h))
+                by_state = back[t]
+                by_state += carried
+                np.multiply(by_state, to_new[t], out=by_new[t])
+                np.multiply(by_state, to_z[t], out=by_own[t, :h])
+                np.multiply(by_new[t], to_r[t], out=by_own[t, h:2 * h])
+                np.multiply(by_new[t], r[t], out=by_own[t, 2 * h:])
+                carried = own @ by_own[t]
+                by_state *= z[t]
+                carried += by_state
+                carried *= ~fresh[t]
+            gradient["state"] = np.matmul(before, by_own.transpose(0, 2, 1)).sum(axis=0)
+            by_own[:, 2 * h:] = by_new
+            order = np.argsort(inputs, axis=None, kind="stable")
+            read, starts = np.unique(inputs.ravel()[order], return_index=True)
+            gradient["input"] = np.add.reduceat(by_own.transpose(0, 2, 1).reshape(-1, 3 * h)[order], starts)
             for name, g in gradient.items():
-                g = g / max(int(real.sum()), 1)
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                self.weights[name] -= (rate * (mean[name] / (1 - 0.9 ** step))
-                                       / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+                at = read if name == "input" else slice(None)
+                g /= max(int(real.sum()), 1)
+                m, s = mean[name][at], square[name][at]
+                m += 0.1 * (g - m)
+                g *= g
+                s += 0.01 * (g - s)
+                mean[name][at], square[name][at] = m, s
+                change = np.sqrt(s / (1 - 0.99 ** step))
+                change += 1e-6
+                np.divide(m, change, out=change)
+                change *= rate / (1 - 0.9 ** step)
+                self.weights[name][at] -= change

@@ -28,8 +28,7 @@ END = b""
 CLASSES, CLASS_WORDS, TAIL_CLASSES = 16, 16, 32
 #: Words that tasks hold the counts of; the counts of all others are joined.
 HELD_WORDS = 500_000
-#: The network learns from one in so many documents, half of them in each round of averaging.
-TRAINING_SHARE = 10
+#: Rounds of averaging; the network learns from every document in one of them.
 ROUNDS = 2
 BUFFER_TOKENS = 4_000_000
 SMOOTHING = 0.1
@@ -133,8 +132,8 @@ def new_network(vocabulary: Vocabulary) -> RecurrentModel:
 def train_network(df: DataFrame, shared: Broadcast) -> np.ndarray:
     """Weights of the network after rounds of training in parallel.
 
-    In a round each task trains a copy on its own texts; copies are averaged,
-    weighted by their tokens.
+    Each document belongs to one round. In a round each task trains a copy on
+    its own texts; copies are averaged, weighted by their tokens.
     """
     network = new_network(shared.value)
     place = F.crc32(F.col("doc_id").cast("string").cast("binary"))
@@ -146,21 +145,22 @@ def train_network(df: DataFrame, shared: Broadcast) -> np.ndarray:
             own.load(start)
             seen, buffer = 0, []
 
-            def learn() -> None:
+            def learn() -> int:
+                size = sum(map(len, buffer))
                 if buffer:
                     own.train(buffer)
                     buffer.clear()
+                return size
 
             for batch in small_batches(batches, "text"):
-                buffer.extend(shared.value.read(t)[1] for t in texts(batch, "text"))
-                seen += sum(map(len, buffer))
+                buffer.extend(shared.value.read(t)[1].astype(np.int32) for t in texts(batch, "text"))
                 if sum(map(len, buffer)) >= BUFFER_TOKENS // 4:
-                    learn()
-            learn()
+                    seen += learn()
+            seen += learn()
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([own.flat()])], ["seen", "weights"])
 
-        part = df.where(F.pmod(F.floor(place / 10), F.lit(TRAINING_SHARE * ROUNDS)) == turn).select("text")
+        part = df.where(F.pmod(F.floor(place / 10), F.lit(ROUNDS)) == turn).select("text")
         trained = part.mapInArrow(run, "seen double, weights array<float>")
         rows = (trained.select("seen", F.posexplode("weights").alias("at", "w")).groupBy("at")
                 .agg(F.sum(F.col("w") * F.col("seen")) / F.sum("seen")).collect())

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from railsight.llm.gru import RecurrentModel
-from railsight.llm.language_model import score_documents
+from railsight.llm.language_model import held_out, new_network, read_vocabulary, score_documents, train_network, word_counts
 from railsight.llm.neighbours import build_index, nearest
 from railsight.llm.quality import fit_quality_model, judge_quality
 from railsight.llm.rules import text_statistics, with_statistics
@@ -62,6 +62,15 @@ def test_documents_have_better_scores_than_by_word_counts(table):
     assert all(np.isfinite(r.score) and r.score < 0 for r in rows.values())
 
 
+def test_the_network_learns_from_every_document_that_is_not_held_out(spark, table):
+    rng = random.Random(4)
+    df = table([(k, sentence(rng, 30)) for k in range(12)], "doc_id bigint, text string").where(~held_out()).cache()
+    shared = spark.sparkContext.broadcast(read_vocabulary(word_counts(df)))
+    start = new_network(shared.value).flat()
+    for doc in [r.doc_id for r in df.collect()][:6]:
+        assert np.abs(train_network(df.where(f"doc_id = {doc}"), shared) - start).max() > 0
+
+
 def test_the_network_learns_what_follows():
     rng = random.Random(6)
     texts = [np.array([1 + k for k in walk(rng, 60)] + [0]) for _ in range(700)]
