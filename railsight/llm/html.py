@@ -9,16 +9,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from railsight.llm.batches import read_table, small_batches, texts
+from railsight.llm.near_duplicates import WordHashes, near_duplicate_groups, shingles
 from railsight.llm.urls import url_host
+from railsight.session import work_dir
 
 #: Words that the shortest repeated passage has.
 PASSAGE_WORDS = 8
-#: Bytes of one host's pages that are compared with each other at once.
-HOST_BYTES = 8_000_000
+#: Passages of one host that are compared with each other at once; those of a larger host are dealt out by their hashes.
+GROUP_PASSAGES = 2_000_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -96,93 +98,115 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def repeated_passages(streams: list[np.ndarray], pages: np.ndarray, words: int = PASSAGE_WORDS) -> list[np.ndarray]:
-    """For each stream of word numbers, which words lie in passages of ``words`` or more that another page has too.
+def page_passages(blocks: list[Block], hashes: dict[bytes, int]) -> np.ndarray:
+    """Hashes of the passages that begin at each word of a page; they run across its blocks."""
+    found = shingles(" ".join(b.text for b in blocks), PASSAGE_WORDS, hashes)
+    return found if sum(len(b.text.encode().split()) for b in blocks) >= PASSAGE_WORDS else found[:0]
 
-    The suffixes of all streams, joined, are ranked by their first 1, 2, 4, ...
-    words; equal ranks at ``words`` are repeated passages.
-    """
-    ends = np.cumsum([len(s) + 1 for s in streams])
-    text = np.concatenate([x for k, s in enumerate(streams) for x in (s, [-1 - k])]).astype(np.int64)
-    page = np.repeat(pages, np.diff(ends, prepend=0))
-    rank = np.unique(text, return_inverse=True)[1]
-    known = 1
-    while known < words:
-        step = min(known, words - known)
-        after = np.concatenate([rank[step:] + 1, np.zeros(step, dtype=rank.dtype)])
-        rank = np.unique(rank * (rank.max() + 2) + after, return_inverse=True)[1]
-        known += step
-    first, last = np.full(rank.max() + 1, np.iinfo(np.int64).max), np.full(rank.max() + 1, -1)
-    np.minimum.at(first, rank, page)
-    np.maximum.at(last, rank, page)
-    starts = (first < last)[rank]
-    reach = np.maximum.accumulate(np.where(starts, np.arange(len(text)) + words, 0))
-    return [c[:-1] for c in np.split(reach > np.arange(len(text)), ends[:-1])]
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of one host's pages, blocks joined by line ends.
-
-    Text in an article or main element is kept, and text in menus, adverts and
-    the like is not. A page without such an element keeps the blocks that are
-    mostly its own: those not covered by passages that other pages repeat.
+
+def own_blocks(blocks: list[Block]) -> list[bool]:
+    """Which blocks the markup leaves as main text: those in an article or main element, or else all but asides."""
+    marked = any(b.region == "main" for b in blocks)
+    return [b.region == "main" if marked else b.region != "aside" for b in blocks]
+
+
+def main_text(blocks: list[Block], repeated: np.ndarray, hashes: dict[bytes, int]) -> str:
+    """The blocks that the markup leaves and that ``repeated`` passages cover by half at most, joined by line ends."""
+    ends = np.cumsum([len(b.text.encode().split()) for b in blocks])
+    covered = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int64)
+    starts = np.flatnonzero(np.isin(page_passages(blocks, hashes), repeated))
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + PASSAGE_WORDS, -1)
+    before = np.concatenate([[0], np.cumsum(np.cumsum(covered) > 0)])
+    shares = [(before[end] - before[start]) / max(end - start, 1) for start, end in zip([0, *ends], ends)]
+    return "\n".join(b.text for b, own, share in zip(blocks, own_blocks(blocks), shares) if own and share <= 0.5)
+
+
+def _blocks(column: pa.Array) -> list[list[Block]]:
+    return [[Block(b["text"], b["region"]) for b in page] for page in column.to_pylist()]
+
+
+def repeated_passages(pages: DataFrame) -> DataFrame:
+    """For each ``__page`` the passages that other pages of its host have too (``__repeated``), if there are any.
+
+    Copies and near copies of a page count as one page, so what only they share is not repeated.
     """
-    blocks = [page_blocks(p) for p in pages]
-    unsure = [all(b.region != "main" for b in own) for own in blocks]
-    chosen = [[b.text for b in own if b.region == "main"] for own in blocks]
-    if any(unsure):
-        number: dict[str, int] = {}
-        own_page = [k for k, own in enumerate(blocks) for _ in own]
-        streams = [np.array([number.setdefault(w, len(number)) for w in b.text.split()]) for own in blocks for b in own]
-        covered = repeated_passages(streams, np.array(own_page))
-        shares = iter([c.mean() for c in covered])
-        for k, own in enumerate(blocks):
-            repeated = [next(shares) > 0.5 for _ in own]
-            if unsure[k]:
-                chosen[k] = [b.text for b, r in zip(own, repeated) if not r and b.region != "aside"]
-    return ["\n".join(c) for c in chosen]
+    text = F.array_join(F.transform("__own", lambda b: b["text"]), "\n")
+    copies = (near_duplicate_groups(pages.select(F.col("__page").alias("doc_id"), text.alias("text"))).where("not kept")
+              .select(F.col("doc_id").alias("page"), "component_id"))
+    large = {r[0]: -(-r[1] // GROUP_PASSAGES) for r in pages.groupBy("__host").agg(F.sum("__words").alias("n"))
+             .where(F.col("n") > GROUP_PASSAGES).collect()}
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = []
+            for page, host, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _blocks(batch.column(2))):
+                passages = np.unique(page_passages(blocks, hashes))
+                groups = large.get(host, 1)
+                group = passages % np.uint64(groups)
+                rows += [(page, host, k, own.tobytes()) for k in range(groups) if len(own := passages[group == k])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                ["page", "host", "part", "passages"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(x, np.uint64) for x in table.column("passages").to_pylist()]
+        ends = np.cumsum([len(x) for x in lists])
+        copy = np.repeat(table.column("copy").to_numpy(), [len(x) for x in lists])
+        rank = np.unique(np.concatenate(lists), return_inverse=True)[1]
+        first, last = np.full(rank.max() + 1, np.iinfo(np.int64).max), np.full(rank.max() + 1, -1)
+        np.minimum.at(first, rank, copy)
+        np.maximum.at(last, rank, copy)
+        found = [x[own].tobytes() for x, own in zip(lists, np.split((first < last)[rank], ends[:-1]))]
+        return pa.table({"page": table.column("page"), "passages": pa.array(found, pa.binary())})
+
+    lists = pages.select("__page", "__host", "__blocks").mapInArrow(listed, "page bigint, host bigint, part bigint, passages binary")
+    return (lists.join(copies, "page", "left").withColumn("copy", F.coalesce("component_id", "page")).drop("component_id")
+            .groupBy("host", "part").applyInArrow(compare, "page bigint, passages binary").where(F.length("passages") > 0)
+            .groupBy(F.col("page").alias("__page")).agg(F.collect_list("passages").alias("__repeated")))
 
 
 def extract_main_text(df: DataFrame, column: str = "html", url: str = "url", into: str = "text") -> DataFrame:
     """``df`` without its html, with the main ``text`` of each page; the empty text for null or empty html.
 
-    Pages are dealt out in the order of host and url, so a host's pages meet
-    while a large host is spread over many tasks; each compares HOST_BYTES of
-    html at a time. Pages without a host are compared with each other. Other
-    columns are kept; one named ``into`` is replaced.
+    Main text is what the markup leaves, without blocks that mostly consist of
+    passages which other pages of the whole host repeat. Pages without a host
+    are compared with each other. Other columns are kept; one named ``into`` is
+    replaced.
     """
     names = [c for c in df.columns if c not in (column, into)]
-    ordered = (df.select(*names, F.col(column).alias("__html"), url_host(F.col(url)).alias("__host"))
-               .repartitionByRange("__host", url).sortWithinPartitions("__host"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[pa.RecordBatch] = []  # of one host
-        done: list[pa.RecordBatch] = []
-        size = 0
-
-        def extracted() -> pa.RecordBatch:
-            found = iter(main_texts([t for r in rows for t in texts(r, "__html")]))
-            table = pa.Table.from_batches(rows).select(names).combine_chunks()
-            return table.append_column(into, pa.array(list(found), pa.string())).to_batches()[0]
+    kept = [f for f in df.schema.fields if f.name in names]
+    block = T.ArrayType(T.StructType([T.StructField("text", T.StringType()), T.StructField("region", T.StringType())]))
+    arrow = pa.list_(pa.struct([("text", pa.string()), ("region", pa.string())]))
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, "__html"):
-            hosts = batch.column("__host").to_pylist()
-            starts = [k for k, host in enumerate(hosts) if not k or host != hosts[k - 1]]
-            for start, end in zip(starts, [*starts[1:], len(hosts)]):
-                if rows and (hosts[start] != rows[-1].column("__host")[0].as_py() or size >= HOST_BYTES):
-                    done.append(extracted())
-                    rows, size = [], 0
-                part = batch.slice(start, end - start)
-                rows.append(part)
-                size += sum(n or 0 for n in pc.binary_length(part.column("__html")).to_pylist())
-            if done:
-                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
-                done = []
-        if rows:
-            yield extracted()
-
-    fields = [f for f in ordered.schema.fields if f.name in names]
-    return ordered.mapInArrow(run, T.StructType([*fields, T.StructField(into, T.StringType())]))
+            blocks = [page_blocks(t) for t in texts(batch, "__html")]
+            own = [[b._asdict() for b, o in zip(x, own_blocks(x)) if o] for x in blocks]
+            words = [sum(len(b.text.split()) for b in x) for x in blocks]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(n) for n in [*names, "__host"]), pa.array(range(page, page + len(blocks)), pa.int64()),
+                 pa.array(words, pa.int64()), pa.array([[b._asdict() for b in x] for x in blocks], arrow), pa.array(own, arrow)],
+                [*names, "__host", "__page", "__words", "__blocks", "__own"])
+            page += len(blocks)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            repeated = [np.frombuffer(b"".join(x or ()), np.uint64) for x in batch.column("__repeated").to_pylist()]
+            found = [main_text(b, r, hashes) for b, r in zip(_blocks(batch.column("__blocks")), repeated)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.string())], [*names, into])
+
+    schema = T.StructType([*kept, *(T.StructField(n, T.LongType()) for n in ("__host", "__page", "__words")),
+                           T.StructField("__blocks", block), T.StructField("__own", block)])
+    path = work_dir(df.sparkSession, "page_blocks")
+    (df.select(*names, F.col(column).alias("__html"), F.xxhash64(url_host(F.col(url))).alias("__host"))
+     .mapInArrow(parse, schema).write.option("compression", "zstd").parquet(path))
+    pages = df.sparkSession.read.schema(schema).parquet(path)
+    return (pages.select(*names, "__page", "__blocks").join(repeated_passages(pages), "__page", "left")
+            .mapInArrow(choose, T.StructType([*kept, T.StructField(into, T.StringType())])))
 
 
 def page_texts(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ _KNOWN_WORDS = 400_000
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > _KNOWN_WORDS:
             self.clear()
@@ -40,8 +40,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str, words: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles; of fewer words the whole sequence is one."""
+def shingles(text: str, words: int, hashes: dict[bytes, int]) -> np.ndarray:
+    """64-bit hashes of a text's shingles in order; of fewer words the whole sequence is one."""
     own = text.encode().lower().split()
     if not own:
         return np.empty(0, np.uint64)
@@ -50,14 +50,19 @@ def shingle_set(text: str, words: int, hashes: dict[bytes, int]) -> np.ndarray:
     total = np.zeros(count, np.uint64)
     for k in range(min(words, len(own))):
         total = _mixed(total * np.uint64(_MIX[0]) + values[k:k + count] + np.uint64(k + 1))
-    return np.unique(total)
+    return total
+
+
+def shingle_set(text: str, words: int, hashes: dict[bytes, int]) -> np.ndarray:
+    """Sorted hashes of a text's distinct shingles."""
+    return np.unique(shingles(text, words, hashes))
 
 
 def sketches(df: DataFrame, words: int) -> DataFrame:
     """For each doc_id its set's size, two digests of the set, and the smallest values of it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in small_batches(batches, "text"):
             sets = [shingle_set(t, words, hashes) for t in texts(batch, "text")]
             digests = [(np.bitwise_xor.reduce(s), _mixed(s).sum(dtype=np.uint64)) for s in sets]
@@ -151,7 +156,7 @@ def confirmed_links(df: DataFrame, clusters: DataFrame, words: int, percent: int
              .select("group.*", "component", "doc_id", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         table = table.select(["component", "doc_id", "text"]).sort_by([("component", "ascending"), ("doc_id", "ascending")])
         component = table.column("component").to_numpy()
         ids = table.column("doc_id").to_numpy()

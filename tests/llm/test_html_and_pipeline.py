@@ -25,6 +25,19 @@ def test_main_text_of_odd_pages(table):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def story(k: int, words: int = 40) -> str:
+    return " ".join(f"w{k}x{n}" for n in range(words))
+
+
+def texts_of(table, pages: list[str]) -> list[str]:
+    df = table([(k, f"http://h.com/{k}", p) for k, p in enumerate(pages)], "page_id bigint, url string, html string")
+    return [r.text for r in extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_repeated_text_goes_from_within_articles_too(table):
+    assert texts_of(table, [f"<article>{MENU}<p>{story(k)}</p></article>" for k in range(3)]) == [story(k) for k in range(3)]
+
+
 def test_pipeline_keeps_columns_and_fills_sequences(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
