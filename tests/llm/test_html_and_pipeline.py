@@ -38,6 +38,11 @@ def test_repeated_text_goes_from_within_articles_too(table):
     assert texts_of(table, [f"<article>{MENU}<p>{story(k)}</p></article>" for k in range(3)]) == [story(k) for k in range(3)]
 
 
+def test_short_blocks_are_repeated_together(table):
+    menu = "".join(f"<li>{w}</li>" for w in "Home News Sport Weather Travel Science Music Films Contact".split())
+    assert texts_of(table, [f"<ul>{menu}</ul><p>{story(k)}</p>" for k in range(3)]) == [story(k) for k in range(3)]
+
+
 def test_pipeline_keeps_columns_and_fills_sequences(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
