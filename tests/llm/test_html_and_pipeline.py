@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from railsight.llm import html
 from railsight.llm.html import extract_main_text
 
 ARTICLE = """<html><head><title>T</title><style>p{}</style></head><body><nav>Home</nav><header>Site</header>
@@ -43,6 +44,12 @@ def test_short_blocks_are_repeated_together(table):
     assert texts_of(table, [f"<ul>{menu}</ul><p>{story(k)}</p>" for k in range(3)]) == [story(k) for k in range(3)]
 
 
+def test_pages_of_a_large_host_are_compared_across_groups(table, monkeypatch):
+    monkeypatch.setattr(html, "GROUP_PASSAGES", 50)
+    pages = [f"{MENU}<p>{story(k)}</p>" if k in (0, 39) else f"<p>{story(k)}</p>" for k in range(40)]
+    assert texts_of(table, pages) == [story(k) for k in range(40)]
+
+
 def test_pipeline_keeps_columns_and_fills_sequences(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
