@@ -50,6 +50,12 @@ def test_pages_of_a_large_host_are_compared_across_groups(table, monkeypatch):
     assert texts_of(table, pages) == [story(k) for k in range(40)]
 
 
+def test_copies_and_near_copies_keep_their_text(table):
+    near = story(1, 200).replace("w1x100 ", "changed ")
+    pages = [story(0), story(0), story(1, 200), near, story(2)]
+    assert texts_of(table, [f"{MENU}<p>{p}</p>" for p in pages]) == pages
+
+
 def test_pipeline_keeps_columns_and_fills_sequences(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
