@@ -21,6 +21,8 @@ from railsight.session import work_dir
 PASSAGE_WORDS = 8
 #: Passages of one host that are compared with each other at once; those of a larger host are dealt out by their hashes.
 GROUP_PASSAGES = 2_000_000
+#: Pages are near copies if so many percent of their sequences of so many words are the same; one word in 20 may differ.
+COPY_WORDS, COPY_PERCENT = 2, 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -132,7 +134,7 @@ def repeated_passages(pages: DataFrame) -> DataFrame:
     Copies and near copies of a page count as one page, so what only they share is not repeated.
     """
     text = F.array_join(F.transform("__own", lambda b: b["text"]), "\n")
-    copies = (near_duplicate_groups(pages.select(F.col("__page").alias("doc_id"), text.alias("text"))).where("not kept")
+    copies = (near_duplicate_groups(pages.select(F.col("__page").alias("doc_id"), text.alias("text")), COPY_WORDS, COPY_PERCENT).where("not kept")
               .select(F.col("doc_id").alias("page"), "component_id"))
     large = {r[0]: -(-r[1] // GROUP_PASSAGES) for r in pages.groupBy("__host").agg(F.sum("__words").alias("n"))
              .where(F.col("n") > GROUP_PASSAGES).collect()}

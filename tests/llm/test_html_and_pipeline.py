@@ -51,7 +51,7 @@ def test_pages_of_a_large_host_are_compared_across_groups(table, monkeypatch):
 
 
 def test_copies_and_near_copies_keep_their_text(table):
-    near = story(1, 200).replace("w1x100 ", "changed ")
+    near = " ".join(f"changed{n}" if n % 20 == 10 else w for n, w in enumerate(story(1, 200).split()))
     pages = [story(0), story(0), story(1, 200), near, story(2)]
     assert texts_of(table, [f"{MENU}<p>{p}</p>" for p in pages]) == pages
 
