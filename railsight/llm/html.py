@@ -1,35 +1,40 @@
-"""Main text of web pages: their markup's own regions, and text that a host repeats from page to page."""
+"""Main text of web pages: their markup's own regions, less what a host repeats on most of its pages."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from railsight.llm.batches import read_table, small_batches, texts
-from railsight.llm.near_duplicates import WordHashes, near_duplicate_groups, shingles
+from railsight.llm.near_duplicates import WordHashes
 from railsight.llm.urls import url_host
-from railsight.session import work_dir
 
-#: Words that the shortest repeated passage has.
+#: Words that the shortest repeated passage has, a power of two.
 PASSAGE_WORDS = 8
-#: Passages of one host that are compared with each other at once; those of a larger host are dealt out by their hashes.
-GROUP_PASSAGES = 2_000_000
-#: Pages are near copies if so many percent of their sequences of so many words are the same; one word in 20 may differ.
-COPY_WORDS, COPY_PERCENT = 2, 80
-
+#: A passage is boilerplate if it stands on so many distinct pages of the host at least, and on more than half of them.
+LEAST_PAGES = 3
+#: A page of which boilerplate would take more than this share is a copy of other pages, and keeps its text.
+COPIED_SHARE = 0.75
+#: Pages of a host that are compared with each other; a larger host is dealt out by its pages' content.
+HOST_PAGES = 2000
+#: Hosts that are dealt out at most, the largest first.
+LARGE_HOSTS = 20_000
+#: Characters of one host's text that a task compares at once, or one batch if that is longer.
+HOST_CHARACTERS = 16_000_000
+
+#: Every alternative also ends where the page does, so that no character is looked at twice.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?|[^>=])*+(?:>|\Z)"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(script|style|noscript|template|iframe|textarea)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})", re.S | re.I)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"']++)""", re.I)
 
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
@@ -37,8 +42,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end at the next one of their kind.
 UNCLOSED = frozenset("p li dt dd tr td th option".split())
-ASIDE = frozenset("head nav header footer aside form menu dialog button".split())
+#: Elements that a head holds; any other ends it.
+HEAD = frozenset("head title base link meta".split())
+ASIDE = frozenset("head title nav header footer aside menu dialog button select svg object".split())
 MAIN = frozenset("article main".split())
+#: Elements whose names and roles describe the whole page or its main text, never something beside it.
+WHOLE = MAIN | {"html", "body"}
 #: Words in the class, id or role of elements that hold no main text.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|"
@@ -46,22 +55,36 @@ ASIDE_NAMES = re.compile(
     r"replies|disqus|complementary|contentinfo|search|login)(?:$|[\s_-])", re.I)
 
 
-class Block(NamedTuple):
-    text: str
-    region: str  # "main", "aside", or "" where the markup doesn't say
+def _region(name: str, attributes: str, above: str) -> str:
+    """What an element holds: "main", "aside", "form", or "" where the markup doesn't say.
+
+    Some pages lie in a form as a whole, so a form ends at an article within.
+    """
+    if above == "aside" or name in ASIDE:
+        return "aside"
+    if name in MAIN:
+        return "main"
+    if name not in WHOLE and "=" in attributes and any(ASIDE_NAMES.search(n.strip("\"'")) for n in _NAMES.findall(attributes)):
+        return "aside"
+    return "form" if name == "form" else above
 
 
-def page_blocks(page: str) -> list[Block]:
-    """A page's blocks of text in page order, references decoded and white space within each made one space."""
-    blocks: list[Block] = []
+def marked_text(page: str) -> str:
+    """The blocks of text that the markup leaves as main text, each on a line of its own.
+
+    These are the blocks of article and main elements, or without such
+    elements all that don't stand aside. References are decoded, and white
+    space within a block is one space.
+    """
+    blocks: list[tuple[str, str]] = []
     parts: list[tuple[str, str]] = []  # texts of the open block and their regions
     open_: list[tuple[str, str]] = [("", "")]  # elements and their regions
 
     def end_block() -> None:
-        own = [p for p in parts if p[1] != "aside"] or parts
+        own = [p for p in parts if p[1] not in ("aside", "form")]
         text = " ".join(html.unescape("".join(p[0] for p in own)).split())
         if text:
-            blocks.append(Block(text, own[0][1]))
+            blocks.append((text, own[0][1]))
         parts.clear()
 
     def end_element(fits, through_blocks: bool) -> None:
@@ -87,128 +110,121 @@ def page_blocks(page: str) -> list[Block]:
         if tag[2]:
             end_element(name.__eq__, name not in INLINE)
             continue
+        if len(open_) > 1 and name not in HEAD and "head" in (e[0] for e in open_[1:3]):
+            end_element("head".__eq__, True)
         if name not in INLINE:  # a paragraph ends where another block begins
             end_element(lambda e: e == "p" or e == name and e in UNCLOSED, False)
-        names = _NAMES.findall(tag[4]) if "=" in tag[4] else ()
-        above = open_[-1][1]
-        if above == "aside" or name in ASIDE or any(ASIDE_NAMES.search(n.strip("\"'")) for n in names):
-            open_.append((name, "aside"))
-        else:
-            open_.append((name, "main" if name in MAIN else above))
+        open_.append((name, _region(name, tag[4], open_[-1][1])))
     parts.append((page[at:], open_[-1][1]))
     end_block()
-    return blocks
-
-
-def page_passages(blocks: list[Block], hashes: dict[bytes, int]) -> np.ndarray:
-    """Hashes of the passages that begin at each word of a page; they run across its blocks."""
-    found = shingles(" ".join(b.text for b in blocks), PASSAGE_WORDS, hashes)
-    return found if sum(len(b.text.encode().split()) for b in blocks) >= PASSAGE_WORDS else found[:0]
-
-
-def own_blocks(blocks: list[Block]) -> list[bool]:
-    """Which blocks the markup leaves as main text: those in an article or main element, or else all but asides."""
-    marked = any(b.region == "main" for b in blocks)
-    return [b.region == "main" if marked else b.region != "aside" for b in blocks]
-
+    marked = any(region == "main" for _, region in blocks)
+    return "\n".join(text for text, region in blocks if region == "main" or not marked)
 
-def main_text(blocks: list[Block], repeated: np.ndarray, hashes: dict[bytes, int]) -> str:
-    """The blocks that the markup leaves and that ``repeated`` passages cover by half at most, joined by line ends."""
-    ends = np.cumsum([len(b.text.encode().split()) for b in blocks])
-    covered = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int64)
-    starts = np.flatnonzero(np.isin(page_passages(blocks, hashes), repeated))
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, starts + PASSAGE_WORDS, -1)
-    before = np.concatenate([[0], np.cumsum(np.cumsum(covered) > 0)])
-    shares = [(before[end] - before[start]) / max(end - start, 1) for start, end in zip([0, *ends], ends)]
-    return "\n".join(b.text for b, own, share in zip(blocks, own_blocks(blocks), shares) if own and share <= 0.5)
 
+def common_passages(words: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
+    """Where passages begin that most pages hold, given their joined words and the page of each.
 
-def _blocks(column: pa.Array) -> list[list[Block]]:
-    return [[Block(b["text"], b["region"]) for b in page] for page in column.to_pylist()]
-
-
-def repeated_passages(pages: DataFrame) -> DataFrame:
-    """For each ``__page`` the passages that other pages of its host have too (``__repeated``), if there are any.
-
-    Copies and near copies of a page count as one page, so what only they share is not repeated.
+    Suffixes are sorted by their first word, then by the first two, four and
+    eight; those that begin alike stand together, and only the ones that most
+    pages share are sorted on.
     """
-    text = F.array_join(F.transform("__own", lambda b: b["text"]), "\n")
-    copies = (near_duplicate_groups(pages.select(F.col("__page").alias("doc_id"), text.alias("text")), COPY_WORDS, COPY_PERCENT).where("not kept")
-              .select(F.col("doc_id").alias("page"), "component_id"))
-    large = {r[0]: -(-r[1] // GROUP_PASSAGES) for r in pages.groupBy("__host").agg(F.sum("__words").alias("n"))
-             .where(F.col("n") > GROUP_PASSAGES).collect()}
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = []
-            for page, host, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _blocks(batch.column(2))):
-                passages = np.unique(page_passages(blocks, hashes))
-                groups = large.get(host, 1)
-                group = passages % np.uint64(groups)
-                rows += [(page, host, k, own.tobytes()) for k in range(groups) if len(own := passages[group == k])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["page", "host", "part", "passages"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table.column("passages").to_pylist()]
-        ends = np.cumsum([len(x) for x in lists])
-        copy = np.repeat(table.column("copy").to_numpy(), [len(x) for x in lists])
-        rank = np.unique(np.concatenate(lists), return_inverse=True)[1]
-        first, last = np.full(rank.max() + 1, np.iinfo(np.int64).max), np.full(rank.max() + 1, -1)
-        np.minimum.at(first, rank, copy)
-        np.maximum.at(last, rank, copy)
-        found = [x[own].tobytes() for x, own in zip(lists, np.split((first < last)[rank], ends[:-1]))]
-        return pa.table({"page": table.column("page"), "passages": pa.array(found, pa.binary())})
-
-    lists = pages.select("__page", "__host", "__blocks").mapInArrow(listed, "page bigint, host bigint, part bigint, passages binary")
-    return (lists.join(copies, "page", "left").withColumn("copy", F.coalesce("component_id", "page")).drop("component_id")
-            .groupBy("host", "part").applyInArrow(compare, "page bigint, passages binary").where(F.length("passages") > 0)
-            .groupBy(F.col("page").alias("__page")).agg(F.collect_list("passages").alias("__repeated")))
+    at, rank, width = np.arange(len(words)), words, 1
+    while len(at):
+        order = np.argsort(rank, kind="stable")
+        at, rank = at[order], rank[order]
+        new = np.append(True, rank[1:] != rank[:-1])
+        group = np.cumsum(new) - 1
+        holders = np.bincount(group[new | np.append(True, page[at[1:]] != page[at[:-1]])])
+        common = ((holders >= LEAST_PAGES) & (2 * holders > pages))[group]
+        at, group = at[common], group[common]
+        if width == PASSAGE_WORDS:
+            return np.sort(at)
+        own = np.full(len(words) + width, -1)
+        own[at] = group
+        at = np.sort(at)
+        at = at[(own[at + width] >= 0)]
+        at = at[page[at] == page[np.minimum(at + 2 * width, len(words)) - 1]]
+        rank = own[at] * (len(words) + 1) + own[at + width]
+        width *= 2
+    return at
+
+
+def without_boilerplate(pages: list[str], hashes: dict[bytes, int]) -> list[str]:
+    """The texts of one host's pages without lines of which more than half is boilerplate.
+
+    Equal texts count as one page.
+    """
+    number = {text: k for k, text in enumerate(dict.fromkeys(pages)) if text}
+    if len(number) < LEAST_PAGES:
+        return pages
+    lines = [[line.encode().split() for line in text.split("\n")] for text in number]
+    counts = np.array([len(line) for own in lines for line in own])
+    words = np.fromiter((hashes[w] for own in lines for line in own for w in line), np.uint64, counts.sum())
+    sizes = np.array([sum(map(len, own)) for own in lines])
+    found = common_passages(words, np.repeat(np.arange(len(lines)), sizes), len(lines))
+    if not len(found):
+        return pages
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, found, 1)
+    np.add.at(change, found + PASSAGE_WORDS, -1)
+    before = np.append(0, np.cumsum(np.cumsum(change[:-1]) > 0))
+    repeated = 2 * np.diff(before[np.append(0, np.cumsum(counts))]) > counts
+    starts = np.cumsum([0, *map(len, lines)])[:-1]
+    copied = np.add.reduceat(counts * repeated, starts) > COPIED_SHARE * sizes
+    cleaned = {text: text if copy else "\n".join(line for line, r in zip(text.split("\n"), own) if not r)
+               for text, copy, own in zip(number, copied, np.split(repeated, starts[1:]))}
+    return [cleaned.get(text, text) for text in pages]
 
 
 def extract_main_text(df: DataFrame, column: str = "html", url: str = "url", into: str = "text") -> DataFrame:
     """``df`` without its html, with the main ``text`` of each page; the empty text for null or empty html.
 
-    Main text is what the markup leaves, without blocks that mostly consist of
-    passages which other pages of the whole host repeat. Pages without a host
-    are compared with each other. Other columns are kept; one named ``into`` is
-    replaced.
+    Main text is what the markup leaves, without the lines that most pages of
+    the host repeat within it. Equal and nearly equal pages keep their text,
+    and so do pages of hosts that have only one or two. Pages without a host
+    are compared with each other; a large host's pages are dealt out by their
+    content, and each of its parts is compared by itself. Repeated rows and
+    other columns are kept; a column named ``into`` is replaced.
     """
     names = [c for c in df.columns if c not in (column, into)]
     kept = [f for f in df.schema.fields if f.name in names]
-    block = T.ArrayType(T.StructType([T.StructField("text", T.StringType()), T.StructField("region", T.StringType())]))
-    arrow = pa.list_(pa.struct([("text", pa.string()), ("region", pa.string())]))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, "__html"):
-            blocks = [page_blocks(t) for t in texts(batch, "__html")]
-            own = [[b._asdict() for b, o in zip(x, own_blocks(x)) if o] for x in blocks]
-            words = [sum(len(b.text.split()) for b in x) for x in blocks]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in [*names, "__host"]), pa.array(range(page, page + len(blocks)), pa.int64()),
-                 pa.array(words, pa.int64()), pa.array([[b._asdict() for b in x] for x in blocks], arrow), pa.array(own, arrow)],
-                [*names, "__host", "__page", "__words", "__blocks", "__own"])
-            page += len(blocks)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            repeated = [np.frombuffer(b"".join(x or ()), np.uint64) for x in batch.column("__repeated").to_pylist()]
-            found = [main_text(b, r, hashes) for b, r in zip(_blocks(batch.column("__blocks")), repeated)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.string())], [*names, into])
-
-    schema = T.StructType([*kept, *(T.StructField(n, T.LongType()) for n in ("__host", "__page", "__words")),
-                           T.StructField("__blocks", block), T.StructField("__own", block)])
-    path = work_dir(df.sparkSession, "page_blocks")
-    (df.select(*names, F.col(column).alias("__html"), F.xxhash64(url_host(F.col(url))).alias("__host"))
-     .mapInArrow(parse, schema).write.option("compression", "zstd").parquet(path))
-    pages = df.sparkSession.read.schema(schema).parquet(path)
-    return (pages.select(*names, "__page", "__blocks").join(repeated_passages(pages), "__page", "left")
-            .mapInArrow(choose, T.StructType([*kept, T.StructField(into, T.StringType())])))
+        rows: list[pa.RecordBatch] = []
+        found: list[str] = []
+        hosts: list[tuple[int, int]] = []
+
+        def finished(end: int) -> Iterator[pa.RecordBatch]:
+            """The first ``end`` rows, which hold all that is compared with them."""
+            own: list[str] = []
+            starts = [k for k in range(end) if not k or hosts[k] != hosts[k - 1]]
+            for start, stop in zip(starts, [*starts[1:], end]):
+                own += without_boilerplate(found[start:stop], hashes)
+            table = pa.Table.from_batches(rows)
+            yield from table.slice(0, end).append_column(into, pa.array(own, pa.string())).to_batches()
+            rows[:] = table.slice(end).to_batches()
+            del found[:end], hosts[:end]
+
+        for batch in small_batches(batches, "__html"):
+            rows.append(batch.select(names))
+            found += [marked_text(t) for t in texts(batch, "__html")]
+            hosts += zip(batch.column("__host").to_pylist(), batch.column("__part").to_pylist())
+            last = hosts.index(hosts[-1])
+            if sum(map(len, found[last:])) > HOST_CHARACTERS:
+                last = len(hosts)
+            if last:
+                yield from finished(last)
+        if rows:
+            yield from finished(len(hosts))
+
+    host = F.xxhash64(url_host(F.col(url)))
+    large = (df.groupBy(host.alias("__host")).agg(F.ceil(F.count("*") / HOST_PAGES).alias("__parts"))
+             .where("__parts > 1").orderBy(F.desc("__parts"), "__host").limit(LARGE_HOSTS))
+    part = F.pmod(F.xxhash64("__html"), F.coalesce("__parts", F.lit(1)))
+    return (df.select(*names, F.col(column).alias("__html"), host.alias("__host")).join(F.broadcast(large), "__host", "left")
+            .withColumn("__part", part).repartition("__host", "__part").sortWithinPartitions("__host", "__part")
+            .mapInArrow(extract, T.StructType([*kept, T.StructField(into, T.StringType())])))
 
 
 def page_texts(spark: SparkSession, dataset_dir: str) -> DataFrame:
