@@ -24,8 +24,11 @@ from tokenizers import Tokenizer
 # Characters that str.split takes for white space and regular expressions don't.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _SPACE = regex.compile(r"\s+")
-_CACHED_CHUNKS = 600_000
-_CACHED_PAIRS = 1_000_000
+#: Memory that a process spends on words it knows: twice the first, with what each word takes beside its letters and ids.
+_CACHED_BYTES = 64_000_000
+_ENTRY_BYTES = 230
+#: Pairs of tokens, of about 200 bytes each, that a process knows to fit or not.
+_CACHED_PAIRS = 200_000
 _BATCH_CHARS = 2_000_000
 _USUAL_LENGTH = 3
 
@@ -51,6 +54,7 @@ class WordEncoder:
         self._symbols = dict(enumerate(_byte_symbols()))
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of distinct words, which are written in byte symbols."""
@@ -69,8 +73,10 @@ class WordEncoder:
 
     def _add(self, chunks: set[str]) -> None:
         """Make all ``chunks`` known; what was not met lately is forgotten once too much is known."""
-        if len(self._cache) + len(chunks) > _CACHED_CHUNKS:
-            self._older, self._cache = self._cache, {}
+        size = len(chunks) * _ENTRY_BYTES + 5 * sum(map(len, chunks))  # letters, and at most an id for each
+        if self._held and self._held + size > _CACHED_BYTES:
+            self._older, self._cache, self._held = self._cache, {}, 0
+        self._held += size
         known, older = self._cache, self._older
         single, split = [], {}
         for chunk in chunks:
