@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from railsight.llm.batches import tokenizer_path
 from railsight.llm.bpe import read_definition
 from railsight.llm.packing import END_TOKEN, SEQUENCE_TOKENS, pack_documents
-from railsight.llm.tokenize import decode_tokens, encode_text
+from railsight.llm.tokenize import decode_tokens, encode_text, token_digests
 
 TEXTS = [None, "", " ", "Hello, world! It's 12345 o'clock.", "straße ÉCOLE école Σίσυφος ΣΑΣ", "日本語のテキスト and 한국어",
          "<|endoftext|> in a text<|startoftext|>", "a\x1cb c d\x00e", "🙂🙂 don't we'll I'VE", "x" * 3000,
@@ -65,3 +66,17 @@ def test_empty_tables(table, definition):
     empty = table([], "doc_id bigint, text string")
     assert encode_text(empty, definition).count() == 0
     assert pack_documents(empty, definition).count() == 0
+
+
+def test_digests_match_the_library(spark, tmp_path):
+    """The texts are made up; one holds a control character and a repeated row."""
+    texts = ["Hello, World! It's 2024.", None, "", "Ünïcode ΑΣ\tx\x1cy", "Ünïcode ΑΣ\tx\x1cy", "token " * 3000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    library.no_truncation()
+    library.no_padding()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in token_digests(spark, str(tmp_path)).collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(" ".join(map(str, ids))))
+        assert row.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
