@@ -323,6 +323,18 @@ def fare_outliers(spark, dataset_dir):
     return fares.fare_outliers(tickets(spark, dataset_dir))
 
 
+def split_ticket_savings(spark, dataset_dir):
+    return fares.split_ticket_savings(tickets(spark, dataset_dir))
+
+
+def ticket_table_refresh(spark, dataset_dir):
+    """Write a new version of the ticket table with its rejects and orphans, and sum it up by month."""
+    from railsight.plans import refresh
+    folder = refresh.refresh_ticket_table(spark, tickets(spark, dataset_dir), ticket_uploads(spark, dataset_dir),
+                                          journey_updates(spark, dataset_dir), work_dir(spark, "ticket_table_refresh"))
+    return refresh.refresh_summary(spark.read.parquet(f"{folder}/tickets"))
+
+
 def ticket_incremental_append(spark, dataset_dir):
     """The ticket table with uploaded tickets it does not hold yet; these go to a folder of their own."""
     from railsight.plans import uploads as up
@@ -391,18 +403,30 @@ def latest_journey_status(spark, dataset_dir):
 
 def streaming_monthly_revenue(spark, dataset_dir):
     from railsight import streaming
+    from railsight.streaming.jobs import read_result
     out = work_dir(spark, "streaming_monthly_revenue")
     streaming.run_monthly_revenue(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/result",
                                   f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return read_result(spark, f"{out}/result")
 
 
 def streaming_daily_station_delay(spark, dataset_dir):
     from railsight import streaming
+    from railsight.streaming.jobs import read_result
     out = work_dir(spark, "streaming_daily_station_delay")
     streaming.run_daily_station_delay(spark, table_path(dataset_dir, "rail_tickets"), f"{out}/result",
                                       f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return read_result(spark, f"{out}/result")
+
+
+def streaming_station_alerts(spark, dataset_dir):
+    """The board of delayed and cancelled journeys after all updates have been streamed."""
+    from railsight.streaming.alerts import run_station_alerts
+    from railsight.streaming.jobs import read_result
+    out = work_dir(spark, "streaming_station_alerts")
+    run_station_alerts(spark, table_path(dataset_dir, "journey_updates"), tickets(spark, dataset_dir),
+                       f"{out}/board", f"{out}/checkpoint")
+    return read_result(spark, f"{out}/board")
 
 
 # Relational building blocks, each as a small query over the tickets

@@ -1,4 +1,4 @@
-"""Fares that stand out from what a route usually costs."""
+"""Fares that stand out from what a route usually costs, and routes that are cheaper in parts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from railsight.functions import mean_rounded
+from railsight.operators.chains import cheapest_chains
 from railsight.operators.quantiles import lower_quantiles
 
 FARE_GROUP = ["departure_station", "arrival_destination", "ticket_class", "ticket_type"]
@@ -26,6 +28,31 @@ def fare_outliers(tickets: DataFrame, times_usual: int = 10, min_group: int = 5)
             .select("t.*", "usual_price", "group_size"))
 
 
+def route_fares(tickets: DataFrame) -> DataFrame:
+    """The mean Standard price of each route between two different stations: (src, dst, fare).
+
+    Station names count without surrounding spaces and in lower case. Routes
+    without a price, or with a mean below zero, are left out.
+    """
+    name = lambda c: F.lower(F.trim(c))
+    return (tickets.where("ticket_class = 'Standard' and price is not null")
+            .groupBy(name("departure_station").alias("src"), name("arrival_destination").alias("dst"))
+            .agg(mean_rounded(F.sum("price"), F.count("price"), input_scale=2).alias("fare"))
+            .where("src <> dst and fare >= 0"))
+
+
+def split_ticket_savings(tickets: DataFrame) -> DataFrame:
+    """Routes on which tickets for parts of the way cost less than the direct one, with the cheapest split."""
+    fares = route_fares(tickets)
+    chains = cheapest_chains(fares.select("src", "dst", (F.col("fare") * 100).alias("cost")))
+    direct = fares.select("src", "dst", F.col("fare").alias("direct_fare"))
+    split = (F.col("cost") / F.lit(100).cast("decimal(3,0)")).cast("decimal(18,2)")
+    return (chains.where("legs > 1").withColumn("split_fare", split).join(direct, ["src", "dst"])
+            .where("split_fare < direct_fare")
+            .select(F.col("src").alias("departure_station"), F.col("dst").alias("arrival_destination"), "direct_fare",
+                    "split_fare", (F.col("direct_fare") - F.col("split_fare")).cast("decimal(18,2)").alias("saving"), "legs"))
+
+
 # Reference statement (DuckDB).
 FARE_OUTLIERS_SQL = """
 WITH t AS (SELECT DISTINCT * FROM rail_tickets WHERE price IS NOT NULL),

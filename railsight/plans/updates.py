@@ -8,6 +8,8 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
                                              for c in ["update_id", "updated_at", *OUTCOME_FIELDS]])
 
 
-def merge_journey_updates(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_journey_updates(tickets: DataFrame, updates: DataFrame, kept: Sequence[str] = (), hit: str | None = None) -> DataFrame:
     """Tickets with status, arrival and reason taken from their latest update.
 
+    Further columns to keep are named in ``kept``; with ``hit``, a column of
+    that name tells which tickets have updates.
+
     Every ticket row is kept (repeats included); a ticket without an update is
     unchanged. The update side is first reduced to one row per ticket, so the
     join is one-to-many at most and its inputs are shuffled by transaction id,
@@ -41,6 +46,9 @@ def merge_journey_updates(tickets: DataFrame, updates: DataFrame) -> DataFrame:
             cols.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
+    cols += [F.col(c) for c in kept]
+    if hit:
+        cols.append(F.col("_hit").isNotNull().alias(hit))
     return joined.select(*cols)
 
 

@@ -17,6 +17,7 @@ from railsight.functions import month_label
 from railsight.plans.base import CANCELLED, DELAYED, count_status
 from railsight.plans.updates import OUTCOME_FIELDS, latest_updates
 from railsight.sources import TICKET_SCHEMA, UPDATE_SCHEMA, stream_path
+from railsight.sources.versions import RunningVersions, read_version
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,14 +30,14 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _read_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(stream_path(spark, source))
 
 
-def _run(writer, available_now: bool, checkpoint: str):
+def run_stream(writer, available_now: bool, checkpoint: str):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -56,14 +57,17 @@ def ingest_ticket_stream(spark: SparkSession, source: str, table_path: str, chec
     each batch in its metadata log exactly once.
     """
     _use_rocksdb_state(spark)
-    stream = _read_stream(spark, TICKET_SCHEMA, source, max_files).dropDuplicates(["transaction_id"])
+    stream = read_stream(spark, TICKET_SCHEMA, source, max_files).dropDuplicates(["transaction_id"])
     writer = stream.writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _run(writer, available_now, checkpoint)
+    return run_stream(writer, available_now, checkpoint)
 
 
 # A compaction folds the deltas into a new base after this many batches.
 STATUS_COMPACT_EVERY = 8
 
+#: The table that holds a running result, in each of its versions.
+RESULT = "result"
+
 _STATUS_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
     T.StructField("update_id", T.LongType()),
@@ -168,16 +172,21 @@ def run_latest_journey_status(spark: SparkSession, source: str, table_path: str,
     The table belongs to this query's checkpoint, as a file sink's output
     does: its folders are named by the query's batch ids.
     """
-    stream = _read_stream(spark, UPDATE_SCHEMA, source, max_files)
+    stream = read_stream(spark, UPDATE_SCHEMA, source, max_files)
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: merge_status_batch(spark, batch, table_path, batch_id, compact_every))
-    return _run(writer, available_now, checkpoint)
+    return run_stream(writer, available_now, checkpoint)
+
+
+def _running_result(spark: SparkSession, path: str):
+    """Makes each batch's result the current version, so that readers always find a whole one."""
+    versions = RunningVersions(spark, path)
+    return lambda batch, _batch_id: versions.write({RESULT: batch})
 
 
-def _overwrite_result(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def read_result(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current result of a job that keeps running totals; None before its first batch."""
+    return read_version(spark, path, RESULT)
 
 
 def monthly_revenue_totals(stream: DataFrame) -> DataFrame:
@@ -192,13 +201,13 @@ def run_monthly_revenue(spark: SparkSession, source: str, result_path: str, chec
     """Keep per-month running totals from the ticket stream in a result table.
 
     The totals live in the aggregation state; after each batch the whole
-    (small: one row per month) result replaces the result table. Late rows
-    simply add to their month, since no watermark closes a month.
+    (small: one row per month) result becomes current, see ``read_result``.
+    Late rows simply add to their month, since no watermark closes a month.
     """
-    stream = _read_stream(spark, TICKET_SCHEMA, source, max_files)
+    stream = read_stream(spark, TICKET_SCHEMA, source, max_files)
     writer = monthly_revenue_totals(stream).writeStream.outputMode("complete") \
-        .foreachBatch(_overwrite_result(result_path))
-    return _run(writer, available_now, checkpoint)
+        .foreachBatch(_running_result(spark, result_path))
+    return run_stream(writer, available_now, checkpoint)
 
 
 def daily_station_counts(stream: DataFrame) -> DataFrame:
@@ -216,13 +225,13 @@ def run_daily_station_delay(spark: SparkSession, source: str, result_path: str,
     """Daily event-time windows on load time per departure station, from the ticket stream.
 
     No watermark is set, so a row loaded long after others still lands in its
-    own load day; the result (one row per day and station) replaces the
-    result table after each batch.
+    own load day; the result (one row per day and station) becomes current
+    after each batch, see ``read_result``.
     """
-    stream = _read_stream(spark, TICKET_SCHEMA, source, max_files)
+    stream = read_stream(spark, TICKET_SCHEMA, source, max_files)
     writer = daily_station_counts(stream).writeStream.outputMode("complete") \
-        .foreachBatch(_overwrite_result(result_path))
-    return _run(writer, available_now, checkpoint)
+        .foreachBatch(_running_result(spark, result_path))
+    return run_stream(writer, available_now, checkpoint)
 
 
 # Reference statements (DuckDB) for the state reached after the whole table has been streamed.

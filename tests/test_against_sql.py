@@ -23,11 +23,11 @@ from railsight.plans import (
     updates,
     uploads,
 )
-from railsight.streaming import jobs as stream_jobs
+from railsight.streaming import alerts, jobs as stream_jobs
 from tests.compare import assert_same
 
 MODULES = [cleaning, demand, disruption, fares, network, pricing, profile, punctuality, quality, relational, scan, storage, updates, uploads,
-           stream_jobs]
+           stream_jobs, alerts]
 ORDERED = {"price_by_time_of_day", "punctuality_by_day_type", "delay_by_weekday", "monthly_revenue_change"}
 
 

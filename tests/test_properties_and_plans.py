@@ -20,10 +20,15 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _rounded(df):
+    """Rows with floating-point sums, whose last digits depend on the order they are added in."""
+    return [tuple(round(v, 12) if isinstance(v, float) else v for v in row) for row in _sorted(df)]
+
+
 @pytest.mark.parametrize("name", sorted(report.REPORT_ANALYSES))
 def test_result_does_not_depend_on_partitioning(tickets, name):
     fn = report.REPORT_ANALYSES[name]
-    assert _sorted(fn(tickets)) == _sorted(fn(tickets.repartition(13, "transaction_id")))
+    assert _rounded(fn(tickets)) == _rounded(fn(tickets.repartition(13, "transaction_id")))
 
 
 def test_group_counts_sum_to_row_count(tickets):
@@ -47,11 +52,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+#: Analyses that read the tickets more than once, or whose last step starts from a checkpoint.
+SCANS = {"delay_reason_share": 2, "fare_outliers": 2, "monthly_demand_forecast": 3, "reachable_stations": 0}
+
+
 @pytest.mark.parametrize("name", sorted(report.REPORT_ANALYSES))
-def test_one_scan_and_no_python(spark, tickets, name):
+def test_few_scans_and_no_python(spark, tickets, name):
     spark.catalog.clearCache()
     plan = _plan(report.REPORT_ANALYSES[name](tickets))
-    assert plan.count("FileScan parquet") == 1, plan
+    assert plan.count("FileScan parquet") == SCANS.get(name, 1), plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 

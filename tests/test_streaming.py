@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,10 @@ from railsight.streaming import (
     run_latest_journey_status,
     run_monthly_revenue,
 )
+from railsight.streaming import alerts
+from railsight.streaming.alerts import run_station_alerts
 from railsight.streaming.jobs import (
+    read_result,
     daily_station_counts,
     merge_status_batch,
     monthly_revenue_totals,
@@ -95,5 +99,37 @@ def test_running_aggregates_resume(spark, data_root):
         add(i)
         run_monthly_revenue(spark, source, f"{out}/monthly", f"{out}/ck1")
         run_daily_station_delay(spark, source, f"{out}/daily", f"{out}/ck2")
-    assert _sorted(spark.read.parquet(f"{out}/monthly")) == _sorted(monthly_revenue_totals(tickets))
-    assert _sorted(spark.read.parquet(f"{out}/daily")) == _sorted(daily_station_counts(tickets))
+    assert _sorted(read_result(spark, f"{out}/monthly")) == _sorted(monthly_revenue_totals(tickets))
+    assert _sorted(read_result(spark, f"{out}/daily")) == _sorted(daily_station_counts(tickets))
+
+
+def _alerts_by_hand(tickets, updates):
+    station = {t.transaction_id: t.departure_station for t in tickets}
+    board = {}
+    for u in {u.update_id: u for u in updates}.values():
+        if u.transaction_id in station and u.journey_status in ("Delayed", "Cancelled"):
+            place = u.updated_at.replace(minute=0, second=0, microsecond=0), station[u.transaction_id]
+            board.setdefault(place, ([], []))[u.journey_status == "Cancelled"].append(u.transaction_id)
+    return sorted(((*place, len(a), len(b), len({*a, *b})) for place, (a, b) in board.items()), key=repr)
+
+
+def test_station_alerts_count_late_and_repeated_updates_once(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.001")
+    tickets, ups = jobs.tickets(spark, d), jobs.journey_updates(spark, d)
+    out = work_dir(spark, "test_alerts")
+    # Batches in the order of update ids, not of time; the last part is sent twice.
+    add = _split_source(spark, ups, f"{out}/source", 4, "update_id")
+    run = lambda: run_station_alerts(spark, f"{out}/source", tickets, f"{out}/board", f"{out}/checkpoint", max_files=1)
+    for i in range(3):
+        add(i)
+        run()
+    before = _sorted(read_result(spark, f"{out}/board"))
+    add(3)
+    add(3)
+    with monkeypatch.context() as patch:  # a stop after the batch's reports are kept, before its board is written
+        patch.setattr(alerts.RunningVersions, "write", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    assert _sorted(read_result(spark, f"{out}/board")) == before
+    run()
+    assert _sorted(read_result(spark, f"{out}/board")) == _alerts_by_hand(tickets.collect(), ups.collect())
