@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from railsight.llm.batches import read_table, small_batches, texts
 from railsight.llm.components import connected_components
@@ -16,13 +16,18 @@ from railsight.session import work_dir
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Values that a sketch retains, the smallest of a set's hashes.
-RETAINED = 32
+RETAINED = 48
 #: Retained values that stand together in one inverted list's key.
 RUN = 3
 #: Sets below this size are listed by single values; no set similar to one is above 5/4 of it.
 SMALL_SET = 24
+#: Documents with a lower estimate than this are not compared on its account alone.
+ESTIMATED_PERCENT = 60
+#: Members that are compared with their list's first document at once.
+CHUNK_DOCUMENTS = 512
 BLOCK_DOCUMENTS = 2048
 _KNOWN_WORDS = 400_000
+_SIGN = np.uint64(1 << 63)  # so that signed numbers have the order of the hashes
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -69,21 +74,21 @@ def sketches(df: DataFrame, words: int) -> DataFrame:
             one, two = np.array(digests, np.uint64).reshape(-1, 2).T.copy()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one.view(np.int64)),
-                 pa.array(two.view(np.int64)), pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                 pa.array(two.view(np.int64)), pa.array([(s[:RETAINED] ^ _SIGN).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "one", "two", "retained"])
 
     return df.select("doc_id", "text").mapInArrow(
         run, "doc_id bigint, n_shingles bigint, one bigint, two bigint, retained array<bigint>")
 
 
-def candidate_clusters(sets: DataFrame) -> DataFrame:
-    """Documents that could be similar to others, with the cluster of those they could reach: (node, component).
+def candidate_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that lead from each document to all that it could be similar to.
 
     ``sets`` has distinct sets. Inverted lists join documents that retain the
-    same run of values, next to each other in order. Of two sets with the
-    similarity asked for, all but about one in 100,000 pairs share such a run.
-    Small sets are listed by as many of their smallest values as must hold a
-    common one.
+    same run of values, next to each other in order, and each member is linked
+    with the first of its list. Of two sets with the similarity asked for, all
+    but about one in 25 million pairs share such a run. Small sets are listed
+    by as many of their smallest values as must hold a common one.
     """
     size = F.col("n_shingles")
     runs = F.when(size >= SMALL_SET, F.transform(
@@ -94,8 +99,49 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     keys = F.concat(F.coalesce(runs, none), F.coalesce(single, none))
     listed = sets.select("doc_id", F.explode(keys).alias("key"))
     first = listed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = listed.join(first, "key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return connected_components(links.distinct())
+    return (listed.join(first, "key").where("doc_id <> first")
+            .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
+
+
+def estimated_percent(one: str, two: str) -> Column:
+    """The similarity of two sets by their sketches: of the smallest values of the union, the share that both hold."""
+    union = F.slice(F.array_sort(F.array_union(one, two)), 1, RETAINED)
+    return 100 * F.size(F.array_intersect(F.array_intersect(union, one), two)) / F.size(union)
+
+
+def links_to_first(df: DataFrame, links: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of each document's links the one with the highest estimate, if the full sets confirm it.
+
+    Most near copies are linked here, with one copy of their text. That of a
+    list's first document is sent along once for each chunk of members.
+    """
+    sketch = lambda side: sets.select(F.col("doc_id").alias(side), F.col("retained").alias(f"{side}_retained"))
+    estimated = (links.join(sketch("a"), "a").join(sketch("b"), "b")
+                 .withColumn("percent", estimated_percent("a_retained", "b_retained")).where(F.col("percent") >= ESTIMATED_PERCENT))
+    best = estimated.groupBy("a").agg(F.max(F.struct("percent", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b"))
+    sizes = best.groupBy("b").agg(F.ceil(F.count("*") / CHUNK_DOCUMENTS).alias("chunks"))
+    texts_of = df.select("doc_id", "text")
+    members = (best.join(sizes, "b").withColumn("chunk", F.pmod(F.xxhash64("a"), "chunks"))
+               .select("b", "chunk", F.col("a").alias("doc_id")))
+    firsts = sizes.select("b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk"), F.col("b").alias("doc_id"))
+    dealt = members.unionByName(firsts).join(texts_of, "doc_id").repartition("b", "chunk").sortWithinPartitions("b", "chunk", F.col("doc_id") != F.col("b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        first, own = None, np.empty(0, np.uint64)  # each group begins with its first document
+        for batch in small_batches(batches, "text"):
+            found = []
+            for doc_id, b, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "b", "text"))):
+                other = shingle_set(text or "", words, hashes)
+                if doc_id == b:
+                    first, own = b, other
+                    continue
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                if b == first and 100 * common >= percent * (len(own) + len(other) - common):
+                    found.append((doc_id, b))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return dealt.mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -133,26 +179,39 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return found
 
 
-def confirmed_links(df: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def unlinked_members(clusters: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of clusters that ``linked`` leaves in several parts, and whether they are in the largest part (``main``)."""
+    parts = (clusters.join(linked.withColumnRenamed("component", "part"), "node", "left")
+             .withColumn("part", F.coalesce("part", "node")))
+    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+    whole = sizes.groupBy("component").agg(F.sum("n").alias("members"), F.count("*").alias("parts"),
+                                           F.max(F.struct("n", "part")).alias("largest")).where("parts > 1")
+    return parts.join(whole, "component").select("node", "component", "members", "largest.n", (F.col("part") == F.col("largest.part")).alias("main"))
+
+
+def confirmed_links(df: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of one cluster whose full sets are similar.
 
-    A large cluster is compared block by block, each pair of blocks in a group
-    of its own; small clusters share groups.
+    Small clusters share groups and are compared whole. In a large one the
+    main part is linked already, so just the rest is compared, block by block,
+    with itself and with the main part.
     """
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     half = BLOCK_DOCUMENTS // 2
-    members = (clusters.join(sizes, "component")
-               .withColumn("blocks", F.when(F.col("members") > BLOCK_DOCUMENTS, F.ceil(F.col("members") / half)).otherwise(1).cast("int"))
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    blocks_of = lambda n: F.ceil(n / half).cast("int")
+    large = F.col("members") > BLOCK_DOCUMENTS
+    members = (members.withColumn("rest", blocks_of(F.col("members") - F.col("n")))
+               .withColumn("blocks", F.col("rest") + blocks_of(F.col("n")))
+               .withColumn("block", F.when(F.col("main"), F.col("rest") + F.pmod(F.xxhash64("node"), F.col("blocks") - F.col("rest")))
+                           .otherwise(F.pmod(F.xxhash64("node"), F.col("rest"))).cast("int")))
     bins = max(1, members.count() // half)
-    texts_of = members.join(df.select("doc_id", "text"), F.col("node") == F.col("doc_id"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Blocks below ``rest`` meet every other block; those of the main part meet only these.
+    others = F.when(~large, F.array(F.lit(0))).when(F.col("main"), F.sequence(F.lit(0), F.col("rest") - 1)).otherwise(
+        F.sequence(F.lit(0), F.col("blocks") - 1))
     shared = F.struct(F.lit(-1).cast("bigint").alias("cluster"), F.pmod(F.xxhash64("component"), F.lit(bins)).cast("int").alias("i"),
                       F.lit(0).alias("j"))
     own = F.struct(F.col("component").alias("cluster"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    dealt = (texts_of.withColumn("other", other)
-             .where("blocks = 1 or block <> other")
-             .withColumn("group", F.when(F.col("blocks") == 1, shared).otherwise(own))
+    dealt = (members.withColumn("other", F.explode(others)).where(~large | (F.col("block") != F.col("other"))).withColumn("group", F.when(large, own).otherwise(shared))
+             .join(df.select("doc_id", "text"), F.col("node") == F.col("doc_id"))
              .select("group.*", "component", "doc_id", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -187,8 +246,12 @@ def near_duplicate_groups(df: DataFrame, words: int = SHINGLE_WORDS, percent: in
     least = F.struct("doc_id", "n_shingles", "retained")
     equal = every.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(least).alias("own"))
     distinct = equal.select("own.*")
-    clusters = candidate_clusters(distinct)
-    found = connected_components(confirmed_links(df, clusters, words, percent))
+    candidate_links(distinct).write.parquet(f"{path}-links")
+    links = spark.read.parquet(f"{path}-links")
+    links_to_first(df, links, distinct, words, percent).write.parquet(f"{path}-confirmed")
+    confirmed = spark.read.parquet(f"{path}-confirmed")
+    rest = unlinked_members(connected_components(links), connected_components(confirmed))
+    found = connected_components(confirmed.unionByName(confirmed_links(df, rest, words, percent)))
     groups = (equal.select("one", "two", F.col("own.doc_id").alias("node")).join(found, "node", "left")
               .select("one", "two", F.coalesce("component", "node").alias("component")))
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component")).otherwise(F.col("doc_id"))
