@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railsight.llm.batches import read_table, small_batches, texts
 from railsight.llm.components import connected_components
@@ -16,14 +16,15 @@ from railsight.session import work_dir
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Values that a sketch retains, the smallest of a set's hashes.
-RETAINED = 48
+RETAINED = 40
 #: Retained values that stand together in one inverted list's key.
 RUN = 3
 #: Sets below this size are listed by single values; no set similar to one is above 5/4 of it.
 SMALL_SET = 24
-#: Documents with a lower estimate than this are not compared on its account alone.
+#: Two sketches with a lower estimate than this belong to sets that are not similar. Those of similar sets
+#: share 89 % of their values or more, with a deviation of 5 %.
 ESTIMATED_PERCENT = 60
-#: Members that are compared with their list's first document at once.
+#: Documents that are compared with one other at once.
 CHUNK_DOCUMENTS = 512
 BLOCK_DOCUMENTS = 2048
 _KNOWN_WORDS = 400_000
@@ -87,7 +88,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     ``sets`` has distinct sets. Inverted lists join documents that retain the
     same run of values, next to each other in order, and each member is linked
     with the first of its list. Of two sets with the similarity asked for, all
-    but about one in 25 million pairs share such a run. Small sets are listed
+    but about one in a million pairs share such a run. Small sets are listed
     by as many of their smallest values as must hold a common one.
     """
     size = F.col("n_shingles")
@@ -103,22 +104,26 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
 
 
-def estimated_percent(one: str, two: str) -> Column:
-    """The similarity of two sets by their sketches: of the smallest values of the union, the share that both hold."""
-    union = F.slice(F.array_sort(F.array_union(one, two)), 1, RETAINED)
-    return 100 * F.size(F.array_intersect(F.array_intersect(union, one), two)) / F.size(union)
+def estimated_links(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one cluster whose sketches may belong to similar sets.
+
+    The estimate is the number of values that both sketches hold, beside the
+    size of a sketch of their union. Members that share no more than a passage
+    fall apart here, before any text is sent.
+    """
+    retained = sets.select(F.col("doc_id").alias("node"), "retained")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
+    members = (clusters.join(sizes, "component").withColumn("n", F.lit(0).cast("bigint")).withColumn("main", F.lit(False)))
+    return compared_links(members, retained, "retained", lambda value: np.array(value, np.int64).view(np.uint64), ESTIMATED_PERCENT, RETAINED)
 
 
-def links_to_first(df: DataFrame, links: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of each document's links the one with the highest estimate, if the full sets confirm it.
+def links_to_partner(df: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
+    """One link of each document ``a``, if the full sets confirm it.
 
     Most near copies are linked here, with one copy of their text. That of a
-    list's first document is sent along once for each chunk of members.
+    partner of many is sent along once for each chunk of them.
     """
-    sketch = lambda side: sets.select(F.col("doc_id").alias(side), F.col("retained").alias(f"{side}_retained"))
-    estimated = (links.join(sketch("a"), "a").join(sketch("b"), "b")
-                 .withColumn("percent", estimated_percent("a_retained", "b_retained")).where(F.col("percent") >= ESTIMATED_PERCENT))
-    best = estimated.groupBy("a").agg(F.max(F.struct("percent", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b"))
+    best = links.groupBy("a").agg(F.min("b").alias("b"))
     sizes = best.groupBy("b").agg(F.ceil(F.count("*") / CHUNK_DOCUMENTS).alias("chunks"))
     texts_of = df.select("doc_id", "text")
     members = (best.join(sizes, "b").withColumn("chunk", F.pmod(F.xxhash64("a"), "chunks"))
@@ -144,8 +149,11 @@ def links_to_first(df: DataFrame, links: DataFrame, sets: DataFrame, words: int,
     return dealt.mapInArrow(compare, "a bigint, b bigint")
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets, enough to connect all that similarity connects; compared in exact numbers."""
+def similar_pairs(sets: list[np.ndarray], percent: int, smallest: int | None = None) -> list[tuple[int, int]]:
+    """Links between similar sets, enough to connect all that similarity connects; compared in exact numbers.
+
+    Of sketches, which hold the ``smallest`` values of sets, only as many values of each union count.
+    """
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -164,6 +172,8 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         part = part[used]
         common[np.ix_(used, used)] += part @ part.T
     union = sizes[:, None] + sizes[None] - common
+    if smallest:
+        union = np.minimum(union, smallest)
     linked = 100 * common >= percent * union
     found, left = [], np.ones(len(sets), bool)
     for start in range(len(sets)):  # breadth first, so that each set is linked once
@@ -189,12 +199,14 @@ def unlinked_members(clusters: DataFrame, linked: DataFrame) -> DataFrame:
     return parts.join(whole, "component").select("node", "component", "members", "largest.n", (F.col("part") == F.col("largest.part")).alias("main"))
 
 
-def confirmed_links(df: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of one cluster whose full sets are similar.
+def compared_links(members: DataFrame, values: DataFrame, column: str, as_set: Callable[[object], np.ndarray], percent: int,
+                   smallest: int | None = None) -> DataFrame:
+    """Links (a, b) between members of one cluster whose sets are similar, enough to connect all that similarity connects.
 
-    Small clusters share groups and are compared whole. In a large one the
-    main part is linked already, so just the rest is compared, block by block,
-    with itself and with the main part.
+    ``values`` has a ``node`` and the ``column`` that ``as_set`` reads a sorted
+    set from. Small clusters share groups and are compared whole. In a large
+    one the ``main`` part of ``n`` members is linked already, so just the rest
+    is compared, block by block, with itself and with the main part.
     """
     half = BLOCK_DOCUMENTS // 2
     blocks_of = lambda n: F.ceil(n / half).cast("int")
@@ -210,20 +222,18 @@ def confirmed_links(df: DataFrame, members: DataFrame, words: int, percent: int)
     shared = F.struct(F.lit(-1).cast("bigint").alias("cluster"), F.pmod(F.xxhash64("component"), F.lit(bins)).cast("int").alias("i"),
                       F.lit(0).alias("j"))
     own = F.struct(F.col("component").alias("cluster"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    dealt = (members.withColumn("other", F.explode(others)).where(~large | (F.col("block") != F.col("other"))).withColumn("group", F.when(large, own).otherwise(shared))
-             .join(df.select("doc_id", "text"), F.col("node") == F.col("doc_id"))
-             .select("group.*", "component", "doc_id", "text"))
+    dealt = (members.withColumn("other", F.explode(others)).where(~large | (F.col("block") != F.col("other")))
+             .withColumn("group", F.when(large, own).otherwise(shared)).join(values, "node").select("group.*", "component", "node", column))
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        table = table.select(["component", "doc_id", "text"]).sort_by([("component", "ascending"), ("doc_id", "ascending")])
+        table = table.select(["component", "node", column]).sort_by([("component", "ascending"), ("node", "ascending")])
         component = table.column("component").to_numpy()
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         found: list[tuple[int, int]] = []
         bounds = [0, *(np.flatnonzero(component[1:] != component[:-1]) + 1), len(ids)]
         for start, end in zip(bounds, bounds[1:]):
-            sets = [shingle_set(t.as_py() or "", words, hashes) for t in table.column("text")[start:end]]
-            found += [(int(ids[start + a]), int(ids[start + b])) for a, b in similar_pairs(sets, percent)]
+            sets = [as_set(value.as_py()) for value in table.column(column)[start:end]]
+            found += [(int(ids[start + b]), int(ids[start + a])) for a, b in similar_pairs(sets, percent, smallest)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return dealt.groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
@@ -244,14 +254,24 @@ def near_duplicate_groups(df: DataFrame, words: int = SHINGLE_WORDS, percent: in
     sketches(df, words).write.parquet(path)
     every = spark.read.parquet(path)
     least = F.struct("doc_id", "n_shingles", "retained")
-    equal = every.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(least).alias("own"))
+    (every.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(least).alias("own"))
+     .write.parquet(f"{path}-distinct"))
+    equal = spark.read.parquet(f"{path}-distinct")
     distinct = equal.select("own.*")
-    candidate_links(distinct).write.parquet(f"{path}-links")
-    links = spark.read.parquet(f"{path}-links")
-    links_to_first(df, links, distinct, words, percent).write.parquet(f"{path}-confirmed")
+    estimated_links(connected_components(candidate_links(distinct)), distinct).write.parquet(f"{path}-estimated")
+    estimated = spark.read.parquet(f"{path}-estimated")
+    clusters = connected_components(estimated)
+    # All texts move once, to leave those that are compared.
+    (df.select("doc_id", "text").join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+     .write.parquet(f"{path}-texts"))
+    df = spark.read.schema("doc_id bigint, text string").parquet(f"{path}-texts")
+    links_to_partner(df, estimated, words, percent).write.parquet(f"{path}-confirmed")
     confirmed = spark.read.parquet(f"{path}-confirmed")
-    rest = unlinked_members(connected_components(links), connected_components(confirmed))
-    found = connected_components(confirmed.unionByName(confirmed_links(df, rest, words, percent)))
+    rest = unlinked_members(clusters, connected_components(confirmed))
+    hashes = WordHashes()
+    others = compared_links(rest, df.select(F.col("doc_id").alias("node"), "text"), "text",
+                            lambda text: shingle_set(text or "", words, hashes), percent)
+    found = connected_components(confirmed.unionByName(others))
     groups = (equal.select("one", "two", F.col("own.doc_id").alias("node")).join(found, "node", "left")
               .select("one", "two", F.coalesce("component", "node").alias("component")))
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component")).otherwise(F.col("doc_id"))
