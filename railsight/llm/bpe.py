@@ -71,12 +71,13 @@ class WordEncoder:
             return word
         return word.encode().decode("latin-1").translate(self._symbols)
 
+    def _size(self, chunks: set[str]) -> int:
+        """About the bytes that knowing ``chunks`` takes: letters, and at most an id for each."""
+        return len(chunks) * _ENTRY_BYTES + 5 * sum(map(len, chunks))
+
     def _add(self, chunks: set[str]) -> None:
-        """Make all ``chunks`` known; what was not met lately is forgotten once too much is known."""
-        size = len(chunks) * _ENTRY_BYTES + 5 * sum(map(len, chunks))  # letters, and at most an id for each
-        if self._held and self._held + size > _CACHED_BYTES:
-            self._older, self._cache, self._held = self._cache, {}, 0
-        self._held += size
+        """Make all ``chunks`` known."""
+        self._held += self._size(chunks)
         known, older = self._cache, self._older
         single, split = [], {}
         for chunk in chunks:
@@ -102,10 +103,10 @@ class WordEncoder:
         texts = [self._normalize(t) for t in texts]
         chunks = [_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
         every = set().union(*chunks)
-        known = self._cache
-        self._add(every.difference(known))
-        if self._cache is not known:
-            self._add(every.difference(self._cache))
+        new = every.difference(self._cache)
+        if self._held + self._size(new) > _CACHED_BYTES:  # what was not met lately is forgotten
+            self._older, self._cache, self._held, new = self._cache, {}, 0, every
+        self._add(new)
         ids = self._cache.__getitem__
         return [b"".join(map(ids, own)) for own in chunks]
 

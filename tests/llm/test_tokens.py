@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from railsight.llm import bpe
 from railsight.llm.batches import tokenizer_path
 from railsight.llm.bpe import read_definition
 from railsight.llm.packing import END_TOKEN, SEQUENCE_TOKENS, pack_documents
@@ -80,3 +81,11 @@ def test_digests_match_the_library(spark, tmp_path):
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(" ".join(map(str, ids))))
         assert row.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
+
+
+def test_texts_with_more_words_than_are_kept(definition, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_BYTES", 5000)
+    own = bpe.TrieEncoder(definition)
+    for part in range(3):
+        text = " ".join(f"word{k * 7919 % 1000}, x{k}" for k in range(part * 300, part * 300 + 400))
+        assert np.frombuffer(next(own.encode([text])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
