@@ -70,6 +70,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "disruption_episodes": disruption.disruption_episodes,
     "punctuality_cube": disruption.punctuality_cube,
     "fare_outliers": fares.fare_outliers,
+    "split_ticket_savings": fares.split_ticket_savings,
 }
 
 
