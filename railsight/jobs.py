@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from railsight.plans import cleaning, demand, disruption, fares, pricing, profile, punctuality, quality, scan
+from railsight.plans import (cleaning, demand, disruption, fare_model, fares, pricing, profile, punctuality, quality, repair, restated,
+                             scan, trains)
 from railsight.session import work_dir
 from railsight.sources import TICKET_SCHEMA, read_journey_updates, read_stations, read_ticket_uploads, read_tickets
 
@@ -21,6 +22,8 @@ UPLOAD_LOAD_SCHEMA = T.StructType(
     TICKET_SCHEMA.fields[:-1]
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 
+REPAIRED_SCHEMA = T.StructType(UPLOAD_LOAD_SCHEMA.fields + [T.StructField("repaired_fields", T.StringType())])
+
 
 def table_path(dataset_dir: str, name: str) -> str:
     return f"{dataset_dir.rstrip('/')}/{name}.parquet"
@@ -327,6 +330,33 @@ def split_ticket_savings(spark, dataset_dir):
     return fares.split_ticket_savings(tickets(spark, dataset_dir))
 
 
+def fare_drivers(spark, dataset_dir):
+    return fare_model.fare_drivers(tickets(spark, dataset_dir))
+
+
+def train_runs(spark, dataset_dir):
+    return trains.train_runs(tickets(spark, dataset_dir), read_stations(spark, table_path(dataset_dir, "stations")))
+
+
+def delay_refund_ledger(spark, dataset_dir):
+    """Write the ledger of refunds owed, and read the table back."""
+    out = work_dir(spark, "delay_refund_ledger")
+    ledger = restated.delay_refund_ledger(tickets(spark, dataset_dir), journey_updates(spark, dataset_dir))
+    ledger.write.parquet(out)
+    return spark.read.schema(ledger.schema).parquet(out)
+
+
+def delay_rate_as_reported(spark, dataset_dir):
+    return restated.delay_rate_as_reported(tickets(spark, dataset_dir), journey_updates(spark, dataset_dir))
+
+
+def ticket_upload_repair(spark, dataset_dir):
+    """Write the recovered tickets, and beside them the lines that are still invalid."""
+    out = work_dir(spark, "ticket_upload_repair")
+    repair.write_repaired_uploads(ticket_uploads(spark, dataset_dir), f"{out}/tickets", f"{out}/unrepaired_lines")
+    return spark.read.schema(REPAIRED_SCHEMA).parquet(f"{out}/tickets")
+
+
 def ticket_table_refresh(spark, dataset_dir):
     """Write a new version of the ticket table with its rejects and orphans, and sum it up by month."""
     from railsight.plans import refresh

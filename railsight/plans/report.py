@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railsight.plans import demand, disruption, fares, models, network, pricing, profile, punctuality, quality
+from railsight.plans import demand, disruption, fare_model, fares, models, network, pricing, profile, punctuality, quality
 
 # The analyses of the batch report, by output folder name.
 REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -71,6 +71,7 @@ REPORT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "punctuality_cube": disruption.punctuality_cube,
     "fare_outliers": fares.fare_outliers,
     "split_ticket_savings": fares.split_ticket_savings,
+    "fare_drivers": fare_model.fare_drivers,
 }
 
 

@@ -18,16 +18,18 @@ from railsight.plans import (
     punctuality,
     quality,
     relational,
+    restated,
     scan,
     storage,
+    trains,
     updates,
     uploads,
 )
 from railsight.streaming import alerts, jobs as stream_jobs
 from tests.compare import assert_same
 
-MODULES = [cleaning, demand, disruption, fares, network, pricing, profile, punctuality, quality, relational, scan, storage, updates, uploads,
-           stream_jobs, alerts]
+MODULES = [cleaning, demand, disruption, fares, network, pricing, profile, punctuality, quality, relational, restated, scan, storage, trains, updates,
+           uploads, stream_jobs, alerts]
 ORDERED = {"price_by_time_of_day", "punctuality_by_day_type", "delay_by_weekday", "monthly_revenue_change"}
 
 

@@ -20,15 +20,15 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _rounded(df):
-    """Rows with floating-point sums, whose last digits depend on the order they are added in."""
-    return [tuple(round(v, 12) if isinstance(v, float) else v for v in row) for row in _sorted(df)]
+def _alike(df):
+    """Rows to compare; the last digits of floating-point sums depend on the order they are added in."""
+    return [tuple(pytest.approx(v, rel=1e-12, abs=1e-12) if isinstance(v, float) else v for v in row) for row in _sorted(df)]
 
 
 @pytest.mark.parametrize("name", sorted(report.REPORT_ANALYSES))
 def test_result_does_not_depend_on_partitioning(tickets, name):
     fn = report.REPORT_ANALYSES[name]
-    assert _rounded(fn(tickets)) == _rounded(fn(tickets.repartition(13, "transaction_id")))
+    assert _sorted(fn(tickets)) == _alike(fn(tickets.repartition(13, "transaction_id")))
 
 
 def test_group_counts_sum_to_row_count(tickets):
@@ -53,7 +53,7 @@ def _plan(df) -> str:
 
 
 #: Analyses that read the tickets more than once, or whose last step starts from a checkpoint.
-SCANS = {"delay_reason_share": 2, "fare_outliers": 2, "monthly_demand_forecast": 3, "reachable_stations": 0}
+SCANS = {"delay_reason_share": 2, "fare_outliers": 2, "monthly_demand_forecast": 3, "reachable_stations": 0, "fare_drivers": 0}
 
 
 @pytest.mark.parametrize("name", sorted(report.REPORT_ANALYSES))
