@@ -17,6 +17,10 @@ RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
          ("net/es/", "block"), ("net/fr/", "block"))
 #: Labelled URLs that a model is fitted on, at most.
 TRAINING_ROWS = 20_000
+#: Stands for the statistics of a domain suffix without labelled urls.
+UNKNOWN = -1.0
+#: Weighted share of blocked urls among similar ones from which the trees block a url.
+BLOCK_FROM = 0.6
 FEATURES = ("length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens",
             "has_file_suffix", "suffix_share", "suffix_blocked")
 
@@ -70,11 +74,11 @@ def with_lexical_features(df: DataFrame, column: str = "url") -> DataFrame:
 
 
 def suffix_statistics(df: DataFrame) -> DataFrame:
-    """Per domain suffix, its share of all urls and the smoothed share of its labelled ones that are blocked."""
+    """Per domain suffix with labelled urls, its share of all urls and the smoothed share of labelled ones that are blocked."""
     counts = df.groupBy("suffix").agg(F.count("*").alias("n"), F.count("rule_verdict").alias("labelled"),
                                       F.count_if(F.col("rule_verdict") == "block").alias("blocked"))
     total = df.agg(F.count("*").alias("total"))
-    return counts.join(F.broadcast(total)).select(
+    return counts.where("labelled > 0").join(F.broadcast(total)).select(
         "suffix", (F.col("n") / F.col("total")).alias("suffix_share"),
         ((F.col("blocked") + 1) / (F.col("labelled") + 2)).alias("suffix_blocked"))
 
@@ -83,16 +87,22 @@ def fit_url_model(df: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 20, de
     """Boosted trees over urls with a verdict, or None unless both verdicts occur.
 
     ``df`` has the features and ``rule_verdict``. At most ``rows`` labelled
-    urls are taken, evenly over their hashes.
+    urls are taken, evenly over their hashes. Each is learned from twice, with
+    the statistics of its domain suffix and without, so that the trees can
+    judge suffixes that no rule names. Both verdicts weigh the same in all.
     """
     labelled = (even_sample(df.where("rule_verdict is not null"), rows, "url")
                 .select(*FEATURES, (F.col("rule_verdict") == "block").cast("double").alias("blocked")))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+    unnamed = labelled.withColumns({c: F.lit(UNKNOWN) for c in ("suffix_share", "suffix_blocked")})
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled.unionByName(unnamed))
     vectors = vectors.select("features", "blocked").coalesce(1).cache()
     try:
-        if vectors.select("blocked").distinct().count() < 2:
+        counts = {r["blocked"]: r["count"] for r in vectors.groupBy("blocked").count().collect()}
+        if len(counts) < 2:
             return None
-        return GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=depth, seed=7).fit(vectors)
+        weight = F.when(F.col("blocked") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * (sum(counts.values()) / 2)
+        return GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=rounds, maxDepth=depth, seed=7).fit(
+            vectors.withColumn("weight", weight))
     finally:
         vectors.unpersist()
 
@@ -101,8 +111,8 @@ def judge_urls(df: DataFrame, rules=RULES, rows: int = TRAINING_ROWS) -> DataFra
     """Every url's host, path, ``rule`` and ``verdict`` (allow or block), with the model's ``block_score``.
 
     Urls that a rule covers take its verdict and are what the model learns
-    from; the model judges the others, null and malformed ones included. If
-    rules give fewer than two verdicts, the others are allowed. Columns of
+    from; the model judges the others, null and malformed ones included, and
+    blocks those with a ``block_score`` above ``BLOCK_FROM``. If rules give fewer than two verdicts, the others are allowed. Columns of
     ``df`` other than these and the features are kept.
     """
     made = {*FEATURES, "host", "path", "rule", "verdict", "rule_verdict", "suffix", "features", "block_score",
@@ -110,14 +120,14 @@ def judge_urls(df: DataFrame, rules=RULES, rows: int = TRAINING_ROWS) -> DataFra
     names = [c for c in df.columns if c not in made]
     features = with_lexical_features(with_rule(
         df.select(*names, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules))
-    features = features.join(suffix_statistics(features), "suffix", "left")
+    features = features.join(suffix_statistics(features), "suffix", "left").fillna(UNKNOWN, ["suffix_share", "suffix_blocked"])
     model = fit_url_model(features, rows)
     if model is None:
         judged = features.withColumn("block_score", F.lit(0.0))
     else:
         judged = (model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features))
                   .withColumn("block_score", vector_to_array("probability")[1]))
-    learned = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("block_score") > BLOCK_FROM, "block").otherwise("allow")
     return judged.select(*names, "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"), "block_score")
 
 
