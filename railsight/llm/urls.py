@@ -57,8 +57,11 @@ def with_lexical_features(df: DataFrame, column: str = "url") -> DataFrame:
     """``df``, which has host and path, with features of the url's text, and its domain ``suffix``."""
     url = F.coalesce(F.col(column), F.lit(""))
     length = F.length(url)
-    share = lambda c: (length - F.length(F.replace(url, c, F.lit("")))) / length
-    entropy = F.aggregate(F.array_distinct(F.split(url, "")), F.lit(0.0),
+    suffix = F.substring_index("host", ".", -1)
+    # Letters of the suffix would tell the trees which rule named a url.
+    rest = F.replace(url, F.concat(F.lit("."), suffix), F.lit(""))
+    share = lambda c: (F.length(rest) - F.length(F.replace(rest, c, F.lit("")))) / F.length(rest)
+    entropy = F.aggregate(F.array_distinct(F.split(rest, "")), F.lit(0.0),
                           lambda total, c: total - F.when(c != "", share(c) * F.log2(share(c))).otherwise(0.0))
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
     return df.withColumns({
@@ -70,7 +73,7 @@ def with_lexical_features(df: DataFrame, column: str = "url") -> DataFrame:
         "parameters": F.size(F.filter(F.split(query, "&"), lambda x: x != "")).cast("double"),
         "hyphens": (F.length("host") - F.length(F.replace("host", F.lit("-"), F.lit("")))).cast("double"),
         "has_file_suffix": F.col("path").rlike(r"\.[A-Za-z0-9]{1,5}$").cast("double"),
-        "suffix": F.substring_index("host", ".", -1)})
+        "suffix": suffix})
 
 
 def suffix_statistics(df: DataFrame) -> DataFrame:
