@@ -76,7 +76,7 @@ def test_partitioned_write_replaces_only_present_months(spark):
 def ticket_analyses() -> set[str]:
     """Every job of the library that reads tickets alone and neither writes a table nor just selects rows."""
     source = {name: inspect.getsource(fn) for name, fn in vars(jobs).items() if inspect.isfunction(fn)}
-    modules = ("profile.", "pricing.", "punctuality.", "demand.", "quality.", "disruption.", "fares.", "models.", "network.")
+    modules = ("profile.", "pricing.", "punctuality.", "demand.", "quality.", "disruption.", "fares.", "fare_model.", "models.", "network.")
     return {name for name, text in source.items() if fn_of_jobs(name) and any(f"return {m}{name}(" in text for m in modules)}
 
 
