train_runs: compare only the needed columns when dropping copies of tickets

Symptom: train_runs wrote 492 MB of shuffle for 0.08 GB of tickets (2.7 million rows).
Evidence: 289 MB of it came from one step, which dealt all 16 ticket columns to drop copies, though 7 are used.
Fix: train_runs selects the ticket id and the six columns it uses first; clean_tickets returns the columns it is given, and all of them as before when given whole tickets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 830 -> 825 s, shuffle 4.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 3226 -> 2688 s, shuffle 25.25 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.47 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 919 -> 570 MB; with hot keys, at 1 GB of input CPU 830 -> 740 s, shuffle 4.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -26,17 +26,23 @@ def _official_names(stations: DataFrame, prefix: str) -> DataFrame:
 
 
 def clean_tickets(tickets: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each ticket once, with stations and status spelled as listed; labels that match nothing stay as they are."""
+    """Each ticket once, with stations and status spelled as listed; labels that match nothing stay as they are.
+
+    Copies are found by comparing all columns of ``tickets``, so a caller that
+    needs only some of them should select those and the transaction id first.
+    Columns that ``tickets`` lacks are left out of the result.
+    """
     joined = tickets.distinct()
     for prefix, column in (("_from", "departure_station"), ("_to", "arrival_destination")):
         joined = joined.join(_official_names(stations, prefix), label_key(column) == F.col(f"{prefix}_key"), "left")
     status = F.col("journey_status")
     for label in (ON_TIME, DELAYED, CANCELLED):
         status = F.when(label_key("journey_status") == label.lower(), label).otherwise(status)
-    return joined.withColumns({
+    cleaned = joined.withColumns({
         "departure_station": F.coalesce("_from.station_name", "departure_station"), "departure_region": F.col("_from.region"),
         "arrival_destination": F.coalesce("_to.station_name", "arrival_destination"), "arrival_region": F.col("_to.region"),
-        "delay_minutes": delay_col(wrap_midnight=True), "journey_status": status}).select(*CLEAN_COLUMNS)
+        "delay_minutes": delay_col(wrap_midnight=True), "journey_status": status})
+    return cleaned.select(*(c for c in CLEAN_COLUMNS if c in cleaned.columns))
 
 
 def unlisted_stations(tickets: DataFrame, stations: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from railsight.plans import cleaning, sqltext as sq
 
 TRAIN = ["departure_station", "arrival_destination", "scheduled_arrival"]
 
+#: What tells a ticket's train and outcome, and the id that tells copies of a ticket from other tickets.
+TICKET_FIELDS = ["transaction_id", "departure_station", "arrival_destination", "date_of_journey", "arrival_time",
+                 "actual_arrival_time", "journey_status"]
+
 
 def train_runs(tickets: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per train, with the status that most of its tickets have and their lower median delay.
@@ -19,7 +23,7 @@ def train_runs(tickets: DataFrame, stations: DataFrame) -> DataFrame:
     """
     scheduled = (F.col("date_of_journey").cast("timestamp_ntz")
                  + F.make_dt_interval(secs=time_seconds("arrival_time").cast("decimal(18,6)")))
-    outcomes = (cleaning.clean_tickets(tickets, stations).withColumn("scheduled_arrival", scheduled)
+    outcomes = (cleaning.clean_tickets(tickets.select(*TICKET_FIELDS), stations).withColumn("scheduled_arrival", scheduled)
                 .dropna(subset=TRAIN).groupBy(*TRAIN, "journey_status", "delay_minutes").agg(F.count("*").alias("n")))
     train, status = Window.partitionBy(*TRAIN), Window.partitionBy(*TRAIN, "journey_status")
     timed = F.when(F.col("delay_minutes").isNotNull(), F.col("n"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from railsight.plans import fare_model, repair, restated, trains
-from railsight.sources import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_FIELDS, UPLOAD_SCHEMA
+from railsight.sources import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_FIELDS, UPLOAD_SCHEMA, read_tickets
 from railsight.sources.tables import STATION_SCHEMA, UPDATE_SCHEMA
 from tests.fixtures import empty_tickets
 
@@ -35,6 +35,10 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_train_takes_the_status_and_median_delay_of_most_tickets(spark):
     stations = spark.createDataFrame([("Alpha", "North")], STATION_SCHEMA)
     late = lambda at, **more: {"journey_status": "Delayed", "actual_arrival_time": at, **more}
@@ -50,6 +54,17 @@ def test_a_train_takes_the_status_and_median_delay_of_most_tickets(spark):
     assert trains.train_runs(empty_tickets(spark), stations).count() == 0
 
 
+def test_trains_are_found_from_the_columns_that_tell_them(spark, tmp_path):
+    stations = spark.createDataFrame([("Alpha", "North")], STATION_SCHEMA)
+    tickets = tickets_of(spark, {}, {"journey_status": None, "actual_arrival_time": None}, {"departure_station": "ALPHA "}, {"arrival_time": None})
+    tickets.union(tickets).write.parquet(str(tmp_path / "tickets"))
+    found = trains.train_runs(read_tickets(spark, str(tmp_path / "tickets")), stations)
+    at = dt.datetime(2024, 1, 6, 10)
+    assert rows_of(found) == [("A", "B", at, 2, "On Time", 0, 0), ("Alpha", "B", at, 1, "On Time", 0, 0)]
+    plan = plan_of(found)
+    assert "journey_status" in plan and not [c for c in ("payment_method", "reason_for_delay", "loaded_at", "price") if c in plan]
+
+
 def test_refunds_are_posted_when_a_correction_changes_them(spark):
     day = lambda d: dt.datetime(2024, 2, d)
     tickets = tickets_of(spark, {"journey_status": "Delayed", "actual_arrival_time": "10:30:00"}, {"journey_status": "Cancelled", "price": None},
