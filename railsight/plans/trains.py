train_runs: deal a train's outcomes to one task once for all windows

Symptom: train_runs still wrote 361 MB of shuffle for 0.08 GB of tickets (2.7 million rows).
Evidence: the counted outcomes were shuffled again by train and status, and then by train, because each window asked for its own dealing; the windows also sorted three times.
Fix: outcomes are dealt by train, which suits every window, and the window with the finest order comes first, so that one sort serves them all. Tickets are still counted before that, so a busy train sends its distinct outcomes only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 830 -> 825 s, shuffle 4.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 3226 -> 2688 s, shuffle 25.25 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.47 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 919 -> 570 MB; with hot keys, at 1 GB of input CPU 830 -> 740 s, shuffle 4.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -29,8 +29,9 @@ def train_runs(tickets: DataFrame, stations: DataFrame) -> DataFrame:
     timed = F.when(F.col("delay_minutes").isNotNull(), F.col("n"))
     up_to = status.orderBy("delay_minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_status = F.col("journey_status").isNotNull()
-    ranked = outcomes.withColumns({
-        "timed": F.sum(timed).over(status), "timed_so_far": F.sum(timed).over(up_to),
+    # Dealt by train once and sorted by status and delay first, outcomes serve all windows without another shuffle or sort.
+    ranked = outcomes.repartition(*TRAIN).withColumn("timed_so_far", F.sum(timed).over(up_to)).withColumns({
+        "timed": F.sum(timed).over(status),
         "place": F.when(has_status, F.struct(-F.sum("n").over(status), "journey_status"))})
     ranked = ranked.withColumn("usual", F.min("place").over(train)["journey_status"])
     is_usual = F.col("journey_status") == F.col("usual")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -65,6 +66,12 @@ def test_trains_are_found_from_the_columns_that_tell_them(spark, tmp_path):
     assert "journey_status" in plan and not [c for c in ("payment_method", "reason_for_delay", "loaded_at", "price") if c in plan]
 
 
+def test_outcomes_are_counted_then_dealt_by_train_once(spark):
+    stations = spark.createDataFrame([("Alpha", "North")], STATION_SCHEMA)
+    plan = plan_of(trains.train_runs(tickets_of(spark, {}), stations))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*scheduled_arrival", plan)) == 2, plan
+
+
 def test_refunds_are_posted_when_a_correction_changes_them(spark):
     day = lambda d: dt.datetime(2024, 2, d)
     tickets = tickets_of(spark, {"journey_status": "Delayed", "actual_arrival_time": "10:30:00"}, {"journey_status": "Cancelled", "price": None},
