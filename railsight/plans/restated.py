delay_refund_ledger: keep fares in the status history instead of joining them to it

Symptom: delay_refund_ledger wrote 355 MB of shuffle for 0.09 GB of tickets and updates (3.2 million rows).
Evidence: the tickets were read twice, and 155 MB went into making price and arrival time distinct and joining them by ticket id to a history made from the same tickets.
Fix: journey_status_history can keep named ticket columns in each version, and the ledger takes its two from there. Tickets without an id still get no postings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 568 s, shuffle 3.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.63 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 3327 -> 2588 s, shuffle 21.37 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.76 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 754 -> 625 s, shuffle 3.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.63 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -27,9 +27,9 @@ def delay_refund_ledger(tickets: DataFrame, updates: DataFrame) -> DataFrame:
     ``amount`` is the change and ``balance`` what is owed from then on, so a
     ticket's amounts add up to its last balance.
     """
-    fares = tickets.select("transaction_id", "price", "arrival_time").distinct()
+    history = journey_status_history(tickets.where("transaction_id is not null"), updates, kept=["price", "arrival_time"])
     before = F.lag("balance", 1, 0).over(Window.partitionBy("transaction_id").orderBy("version"))
-    return (journey_status_history(tickets, updates).join(fares, "transaction_id").withColumn("balance", refund_owed())
+    return (history.withColumn("balance", refund_owed())
             .withColumn("amount", (F.col("balance") - before).cast("decimal(12,2)")).where("amount <> 0")
             .select("transaction_id", "version", F.col("valid_from").alias("posted_at"), "amount", "balance"))
 

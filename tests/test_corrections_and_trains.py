@@ -84,6 +84,14 @@ def test_refunds_are_posted_when_a_correction_changes_them(spark):
         ("T0", 1, None, half, half), ("T0", 2, day(1), full - half, full), ("T0", 4, day(3), -full, Decimal(0)), ("T2", 2, day(1), half, half)]
 
 
+def test_refunds_come_from_one_reading_of_the_tickets(spark):
+    tickets = tickets_of(spark, {"journey_status": "Cancelled"}, {"transaction_id": None, "journey_status": "Cancelled"}, {"price": None})
+    ledger = restated.delay_refund_ledger(tickets.union(tickets), updates_of(
+        spark, (1, None, dt.datetime(2024, 2, 1), "Delayed", "12:00:00"), (2, "T2", dt.datetime(2024, 2, 1), "Cancelled", None)))
+    assert rows_of(ledger) == [("T0", 1, None, Decimal("10.01"), Decimal("10.01"))]
+    assert "Join" not in plan_of(ledger)
+
+
 def test_delay_rates_are_repeated_until_a_correction_restates_them(spark):
     at = lambda m, d=1: dt.datetime(2024, m, d)
     tickets = tickets_of(spark, {"journey_status": "Delayed"}, {}, {"loaded_at": at(3)}, {"date_of_purchase": None, "loaded_at": at(3)})
