delay_refund_ledger: shuffle tickets once when building the status history

Symptom: delay_refund_ledger still wrote 265 MB of shuffle for 0.09 GB of tickets and updates (3.2 million rows).
Evidence: journey_status_history shuffled every ticket once to drop copies and again, with the updates, to put versions in order.
Fix: copies are sorted next to each other in that second step, where a row that changes nothing makes no version, so the first shuffle is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 568 s, shuffle 3.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.63 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 3327 -> 2588 s, shuffle 21.37 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.76 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 754 -> 625 s, shuffle 3.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.63 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -82,23 +82,24 @@ def journey_status_history(tickets: DataFrame, updates: DataFrame, kept: Sequenc
 
     Version 1 is the ticket's own outcome. Updates follow by time; of those
     with one time the greatest id counts, and one that changes nothing makes
-    no version. Updates of unknown tickets are left out. Ticket columns named
+    no version, nor does a copy of a ticket; so copies need no shuffle of
+    their own. Updates of unknown tickets are left out. Ticket columns named
     in ``kept`` come last, with the ticket's value in each version.
     """
     outcome = F.struct(*OUTCOME_FIELDS).alias("outcome")
     own = tickets.select("transaction_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), outcome,
-                         F.lit(True).alias("own"), *kept).distinct()
+                         F.lit(True).alias("own"), *kept)
     later = updates.groupBy("transaction_id", "updated_at").agg(
         F.max(F.struct("update_id", *OUTCOME_FIELDS)).alias("u")).select(
         "transaction_id", F.col("updated_at").alias("valid_from"),
         F.struct(*(F.col(f"u.{c}") for c in OUTCOME_FIELDS)).alias("outcome"), F.lit(False).alias("own"),
         *(F.lit(None).cast(tickets.schema[c].dataType).alias(c) for c in kept))
     ticket = Window.partitionBy("transaction_id")
-    in_time = ticket.orderBy(F.desc("own"), "valid_from")
+    in_time = ticket.orderBy(F.desc("own"), "valid_from", "outcome")
     changed = (own.union(later)
                .withColumns({"known": F.max("own").over(ticket), "before": F.lag("outcome").over(in_time),
                              **{c: F.first(c).over(in_time) for c in kept}})
-               .where("known and (own or not outcome <=> before)"))
+               .where("known and not outcome <=> before"))
     return changed.select(
         "transaction_id", F.row_number().over(in_time).alias("version"), "valid_from",
         F.lead("valid_from").over(in_time).alias("valid_to"), "outcome.*", *kept)

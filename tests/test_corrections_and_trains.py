@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from railsight.plans import fare_model, repair, restated, trains
+from railsight.plans.updates import journey_status_history
 from railsight.sources import TICKET_COLUMNS, TICKET_SCHEMA, UPLOAD_FIELDS, UPLOAD_SCHEMA, read_tickets
 from railsight.sources.tables import STATION_SCHEMA, UPDATE_SCHEMA
 from tests.fixtures import empty_tickets
@@ -92,6 +93,16 @@ def test_refunds_come_from_one_reading_of_the_tickets(spark):
     assert "Join" not in plan_of(ledger)
 
 
+def test_copies_make_no_versions_and_need_no_shuffle_of_their_own(spark):
+    tickets = tickets_of(spark, {}, {"transaction_id": "T0", "journey_status": "Delayed"}, {"journey_status": None, "actual_arrival_time": None})
+    at = dt.datetime(2024, 2, 1)
+    history = journey_status_history(tickets.union(tickets), updates_of(spark, (1, "T0", at, "Cancelled", None), (2, "T2", at, None, None)), kept=["price"])
+    price = BASE["price"]
+    assert rows_of(history.select("transaction_id", "version", "valid_from", "journey_status", "price")) == [
+        ("T0", 1, None, "Delayed", price), ("T0", 2, None, "On Time", price), ("T0", 3, at, "Cancelled", price), ("T2", 1, None, None, price)]
+    assert plan_of(history).count("Exchange hashpartitioning(") == 2
+
+
 def test_delay_rates_are_repeated_until_a_correction_restates_them(spark):
     at = lambda m, d=1: dt.datetime(2024, m, d)
     tickets = tickets_of(spark, {"journey_status": "Delayed"}, {}, {"loaded_at": at(3)}, {"date_of_purchase": None, "loaded_at": at(3)})
