fare_outliers: send usual prices to the tickets instead of shuffling tickets by route

Symptom: fare_outliers wrote 361 MB and read 504 MB of shuffle for 0.08 GB of tickets (2.7 million rows).
Evidence: all tickets were shuffled by route, class and type (133 MB) to meet a few usual prices, and the shuffle that drops copies was read twice.
Fix: only groups with an outlier broadcast their usual price, at most one for each route, class and type however many tickets are sold. Copies are dropped among the outliers found.
Effect: at 1 GB of input CPU 438 -> 404 s, shuffle 2.68 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.70 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1600 -> 1383 s, shuffle 15.93 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 4.19 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 338 -> 383 s, shuffle 2.68 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.70 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -19,13 +19,18 @@ def fare_outliers(tickets: DataFrame, times_usual: int = 10, min_group: int = 5)
     A ticket counts once, and groups of fewer than ``min_group`` tickets or
     with a usual price of zero are not judged. Medians come from counts per
     price, so no task holds a busy route's tickets.
+
+    Usual prices are sent to the tickets, which stay where they are. Only
+    groups with an outlier send theirs, so there is at most one for each
+    route, class and type, however many tickets are sold.
     """
-    priced = tickets.select("transaction_id", *FARE_GROUP, "price").where("price is not null").distinct()
-    usual = (lower_quantiles(priced, FARE_GROUP, "price", {"usual_price": 0.5}, count_col="group_size")
-             .where((F.col("usual_price") > 0) & (F.col("group_size") >= min_group)))
+    priced = tickets.select("transaction_id", *FARE_GROUP, "price").where("price is not null")
+    exceeds = lambda price: F.col(price) > times_usual * F.col("usual_price")
+    usual = (lower_quantiles(priced.distinct(), FARE_GROUP, "price", {"usual_price": 0.5, "highest": 1}, count_col="group_size")
+             .where((F.col("usual_price") > 0) & (F.col("group_size") >= min_group) & exceeds("highest")))
     same = reduce(lambda a, b: a & b, (F.col(f"t.{c}").eqNullSafe(F.col(f"u.{c}")) for c in FARE_GROUP))
-    return (priced.alias("t").join(usual.alias("u"), same & (F.col("price") > times_usual * F.col("usual_price")))
-            .select("t.*", "usual_price", "group_size"))
+    return (priced.alias("t").join(F.broadcast(usual).alias("u"), same & exceeds("price"))
+            .select("t.*", "usual_price", "group_size").distinct())
 
 
 def route_fares(tickets: DataFrame) -> DataFrame:

@@ -192,3 +192,14 @@ def test_fare_outliers(t):
     assert rows(fares.fare_outliers(priced).select("transaction_id")) == []
     found = fares.fare_outliers(priced, times_usual=6).select("transaction_id", "usual_price", "group_size")
     assert as_set(found) == {("e", 3, 6), ("f", 3, 6)}
+
+
+def test_fare_outliers_are_found_without_shuffling_tickets_by_route(spark):
+    prices = {None: [1, 1, 1, 10, 11], "A": [2, 2, 2, 2, None, 99], "B": [0, 0, 0, 5, 5], "C": [1, 1, 1, 50]}
+    priced = spark.createDataFrame(
+        [(f"{station}{i}", station, "Z", "Standard", None, p) for station, of in prices.items() for i, p in enumerate(of)] * 2,
+        "transaction_id string, departure_station string, arrival_destination string, ticket_class string, ticket_type string, price int")
+    found = fares.fare_outliers(priced)
+    assert as_set(found.select("transaction_id", "departure_station", "usual_price", "group_size")) == {("A5", "A", 2, 5), ("None4", None, 1, 5)}
+    assert found.count() == 2 and fares.fare_outliers(priced.limit(0)).count() == 0
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
